@@ -66,13 +66,21 @@ def change_log_stages(grid: DataFrame, settings: FeedSettings = DEFAULTS) -> Cha
     """Run the change-log steps in order, keeping the audited intermediate frames."""
     rows, names = promoted_sheet(grid)
     extracted = rows
+
+    def empty_result() -> ChangeLogStages:
+        none = extracted.where(F.lit(False))
+        typed = none.select("src_ord", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                         for f in CHANGE_LOG_ITEMS.fields])
+        return ChangeLogStages(extracted, none.select("src_ord"), typed, typed)
+
     if SHEET_DATE not in names:
-        empty = rows.where(F.lit(False))
-        conformed = empty.select("src_ord", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CHANGE_LOG_ITEMS.fields])
-        return ChangeLogStages(extracted, empty, conformed, conformed)
+        return empty_result()
     rows = require_nonblank(rows, SHEET_DATE)
     rows = drop_empty_rows(rows, names)
     rows = drop_empty_columns(rows, names)
+    if SHEET_DATE not in rows.columns:
+        # No row has a date, so no column survives pruning: an empty batch.
+        return empty_result()
     rows = drop_unnamed(rows, keep=[SHEET_DATE])
     data_cols = [c for c in rows.columns if c != "src_ord"]
     rows = add_content_key(rows)
