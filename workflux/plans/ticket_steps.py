@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from workflux.functions.dates import parse_utc_timestamp, to_local_time
-from workflux.functions.html import html_to_text
+from workflux.functions.html import html_to_text, html_to_tree_text
 from workflux.functions.text import (extract_ticket_number as ticket_number, id_list_text, map_category,
                                      parse_id_list as id_list, strip_ordinal_prefix as strip_prefix)
 from workflux.operators import lookups
 from workflux.operators.dedupe import keep_first_per_key
 from workflux.operators.filters import exclude_first_token, exclude_keys, exclude_prefix
 from workflux.operators.shape import clean_null_tokens, rename_columns, select_existing
-from workflux.operators.worktime import Calendar, add_business_duration
+from workflux.operators.holidays import rule_days, with_running_count
+from workflux.operators.worktime import Calendar, add_business_duration, calendar_span, override_days
 from workflux.plans.tickets import read_ticket_work_items
 from workflux.schemas import TICKET_FIELD_NAMES
 from workflux.settings import (DEFAULTS, TICKET_RENAMES, UNASSIGNED, UNASSIGNED_STATUSES)
@@ -162,6 +163,20 @@ def html_description_text(spark: SparkSession, folder: str) -> DataFrame:
     return landing.select("src_ord", html_to_text("detailed_description").alias("text"))
 
 
+def html_description_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Description text as a full tree-building HTML parser gives it, even on malformed markup.
+
+    ``matches_simple`` tells whether the streaming converter of
+    :func:`html_description_text` gives the same text, so a run shows which
+    descriptions depend on how broken markup is repaired.
+    """
+    landing = read_current_landing(spark, folder)
+    tree = html_to_tree_text("detailed_description")
+    simple = html_to_text("detailed_description")
+    return landing.select("src_ord", tree.alias("text"), simple.alias("_simple")).select(
+        "src_ord", "text", (F.col("text") == F.col("_simple")).alias("matches_simple"))
+
+
 def extract_ticket_number(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket number cut out of the title."""
     return read_current_landing(spark, folder).select("src_ord", ticket_number("Title").alias("title"))
@@ -207,6 +222,22 @@ def working_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return Calendar(spark, read_table(spark, folder, "calendar_overrides")).table
 
 
+def holiday_rule_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The working calendar from public-holiday rules alone, over the override table's years.
+
+    Rules give the fixed holidays and the days off they move to; the
+    override table is read only for its span and shown beside each date
+    (``override_is_working``, NULL where it lists nothing), so decree-made
+    changes stand out where the two disagree.
+    """
+    overrides = read_table(spark, folder, "calendar_overrides")
+    start, end = calendar_span(overrides)
+    days = with_running_count(rule_days(spark, start, end))
+    listed = override_days(overrides).select("d", F.col("is_working").alias("override_is_working"))
+    return (days.join(F.broadcast(listed), "d", "left")
+            .select("d", "is_working", "cum_working", "day_kind", "holiday", "override_is_working"))
+
+
 def ticket_work_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket batch, written as a headed CSV snapshot and read back under its schema."""
     from workflux.schemas import WORK_ITEMS
