@@ -11,11 +11,19 @@ were consumed) and the keyed table itself, whose every committed version
 records the run it applied. A micro-batch replayed after a crash skips runs
 the table already holds, so nothing is applied twice and nothing is skipped.
 The keyed table is the only state; no watermark is needed.
+
+Runs that are ready together are folded before the merge: every run's
+batch is built, and per key the row of the newest run that holds the key
+is kept. Applying those runs one by one would leave exactly that row, since
+a run's batch carries every column, but folding rewrites the keyed table
+once per group instead of once per run. A group is committed as one
+version, so each run in it is applied whole or not at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -52,19 +60,38 @@ BatchBuilder = Callable[[int], DataFrame]
 Merger = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def newest_per_key(batches: list[tuple[int, DataFrame]], key: str = "guid") -> DataFrame:
+    """Stack run batches and keep, per key, the row of the highest run id.
+
+    Each batch holds a key at most once, so a key's group has at most one
+    row per run: no group can grow with the data.
+    """
+    if len(batches) == 1:
+        return batches[0][1]
+    cols = batches[0][1].columns
+    stacked = reduce(DataFrame.unionByName,
+                     [b.select(*cols, F.lit(rid).cast("bigint").alias("_run")) for rid, b in batches])
+    newest = stacked.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_run")).alias("_row"))
+    return newest.select("_row.*")
+
+
 def apply_runs(spark: SparkSession, run_ids: list[int], build: BatchBuilder, table: KeyedTable,
-               applied: AppliedRuns, initial: Callable[[], DataFrame], merge: Merger) -> list[int]:
-    """Apply runs in ascending order, skipping those already applied; returns the applied ones."""
+               applied: AppliedRuns, initial: Callable[[], DataFrame], merge: Merger,
+               fold: int = 8) -> list[int]:
+    """Apply runs in ascending order, skipping those already applied; returns the applied ones.
+
+    Up to ``fold`` consecutive runs share one merge and one committed version.
+    """
     done = applied.ids()
-    out = []
-    for rid in sorted(set(run_ids)):
-        if rid in done:
-            continue
+    pending = [rid for rid in sorted(set(run_ids)) if rid not in done]
+    for start in range(0, len(pending), max(1, fold)):
+        group = pending[start:start + max(1, fold)]
         target = table.read() if table.current_version() is not None else initial()
-        version = table.commit(merge(target, build(rid)))
-        applied.mark(rid, version)
-        out.append(rid)
-    return out
+        batch = newest_per_key([(rid, build(rid)) for rid in group], table.key)
+        version = table.commit(merge(target, batch))
+        for rid in group:
+            applied.mark(rid, version)
+    return pending
 
 
 def run_log_stream(spark: SparkSession, run_log_path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -77,14 +104,15 @@ def run_log_stream(spark: SparkSession, run_log_path: str, files_per_trigger: in
 
 def snapshot_refresh(spark: SparkSession, run_log_path: str, feed: str, build: BatchBuilder,
                      table: KeyedTable, checkpoint: str, initial: Callable[[], DataFrame], merge: Merger,
-                     files_per_trigger: int | None = None, timeout_s: float | None = None) -> None:
+                     files_per_trigger: int | None = None, timeout_s: float | None = None,
+                     fold: int = 8) -> None:
     """Run the refresh stream until every available run-log record is processed."""
     applied = AppliedRuns(spark, f"{table.root}/_applied_runs")
 
     def each_batch(records: DataFrame, _epoch: int) -> None:
         ready = (records.where((F.col("feed") == feed) & (F.col("status") == "success"))
                  .select("run_id").distinct().collect())
-        apply_runs(spark, [r["run_id"] for r in ready], build, table, applied, initial, merge)
+        apply_runs(spark, [r["run_id"] for r in ready], build, table, applied, initial, merge, fold)
 
     query = (run_log_stream(spark, run_log_path, files_per_trigger).writeStream
              .foreachBatch(each_batch)
