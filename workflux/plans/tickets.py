@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from workflux.functions.dates import parse_utc_timestamp
 from workflux.functions.html import html_to_text
@@ -49,13 +49,22 @@ class TicketInputs:
                    overrides=read_table(spark, folder, "calendar_overrides"))
 
 
-def thin_landing(rows: DataFrame) -> DataFrame:
-    """Row id, order, cleaned key and status, and the ids to resolve; numbered."""
-    thin = rows.select("item_ord", "page_no", "page_pos",
+def landing_order() -> Column:
+    """A run's list order as one comparable value: page, position, row id."""
+    return F.struct("page_no", "page_pos", "item_ord")
+
+
+def thin_landing(rows: DataFrame, numbered: bool = False) -> DataFrame:
+    """Row id, ``land_ord``, cleaned key and status, and the ids to resolve.
+
+    ``land_ord`` orders the rows without a shuffle; ``numbered`` also adds
+    the dense 1..n ``src_ord``, which costs a ranking pass over the landing.
+    """
+    thin = rows.select("item_ord", "page_no", "page_pos", landing_order().alias("land_ord"),
                        null_token_to_null("GUID").alias("GUID"),
                        null_token_to_null("Status").alias("Status"),
                        "applicantId", "responsibleId")
-    return number_landing(thin)
+    return number_landing(thin) if numbered else thin
 
 
 def ticket_survivors(thin: DataFrame, users: DataFrame, directory: DataFrame,
@@ -63,17 +72,18 @@ def ticket_survivors(thin: DataFrame, users: DataFrame, directory: DataFrame,
     """Thin rows that survive the assignee filters and first-per-key, with resolved people."""
     resolved = resolve_people(thin.select("item_ord", "applicantId", "responsibleId"),
                               latest_user_names(users), directory_one_per_name(directory))
-    rows = thin.select("item_ord", "src_ord", "GUID", "Status").join(resolved, "item_ord")
+    order = ["src_ord"] if "src_ord" in thin.columns else []
+    rows = thin.select("item_ord", "land_ord", *order, "GUID", "Status").join(resolved, "item_ord")
     rows = exclude_prefix(rows, "responsible", settings.assignee_prefixes)
     rows = exclude_first_token(rows, "responsible", settings.assignee_fragments)
     rows = exclude_key_list(rows, "GUID", settings.blocked_keys)
-    return keep_first_per_key(rows, "GUID")
+    return keep_first_per_key(rows, "GUID", order="land_ord").drop("land_ord")
 
 
 def build_work_items(wide: DataFrame, calendar: Calendar, settings: FeedSettings = DEFAULTS) -> DataFrame:
     """Derive the 19 columns from cleaned wide rows joined with resolved people."""
     out = wide.select(
-        "src_ord",
+        *(["src_ord"] if "src_ord" in wide.columns else []),
         extract_ticket_number("Title").alias("title"),
         F.col("GUID").alias("guid"),
         parse_utc_timestamp("Created").alias("created"),
@@ -106,7 +116,7 @@ def ticket_work_items(spark: SparkSession, inputs: TicketInputs, settings: FeedS
     """
     rid = current_run_id(inputs.runs) if run_id is None else run_id
     rows = run_rows(inputs.items, rid)
-    survivors = ticket_survivors(thin_landing(rows), inputs.users, inputs.directory, settings)
+    survivors = ticket_survivors(thin_landing(rows, numbered=keep_order), inputs.users, inputs.directory, settings)
     wide = clean_null_tokens(rows.drop("GUID", "Status", "applicantId", "responsibleId",
                                        "run_id", "landed_at", "page_no", "page_pos"))
     wide = wide.join(survivors, "item_ord")
