@@ -36,10 +36,19 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (ustrip(c) == "")
 
 
-def null_token_to_null(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """NULL where the value exactly equals a null token, else the value."""
+def null_tokens_array(tokens: Iterable[str] = NULL_TOKENS) -> Column:
+    """The null tokens as one array literal, built once and shared by many columns."""
+    return F.array(*[F.lit(t) for t in tokens])
+
+
+def null_token_to_null(c: Column | str, tokens: Iterable[str] | Column = NULL_TOKENS) -> Column:
+    """NULL where the value exactly equals a null token, else the value.
+
+    ``tokens`` may be the shared array of :func:`null_tokens_array`.
+    """
     c = _col(c)
-    return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
+    listed = tokens if isinstance(tokens, Column) else null_tokens_array(tokens)
+    return F.when(F.array_contains(listed, c), F.lit(None).cast("string")).otherwise(c)
 
 
 def extract_ticket_number(c: Column | str) -> Column:
