@@ -46,3 +46,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder under the work root that no earlier run has used."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_ready(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the work root; returns the folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return str(current)
+    folder = f"{work_root(spark)}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder

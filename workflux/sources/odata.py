@@ -2,18 +2,25 @@
 
 Each landed file is one page ``{"d": {"results": [...], "__next": link}}``;
 the last page has no link. Pages are read in parallel under a declared
-schema (a malformed page fails the read). Page order comes from the links:
-one (file, next) pair per page is collected, like the file listing Spark
-itself keeps on the driver, checked to form one complete chain, and the
-resulting page numbers are broadcast back (one row per file).
+schema (a malformed page fails the read). Page order comes from the links
+and is computed on the cluster: the (file, next) pairs are checked to form
+one chain, then ranked by pointer jumping, where every round joins each page
+to its current successor and doubles the distance it can see. A chain of n
+pages takes about log2(n) rounds; each round is written to the checkpoint
+folder so the lineage stays short. Items are numbered from per-page counts,
+so no step holds all pages or all items in one task or on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from workflux.operators.order import number_by_page
 from workflux.schemas import TICKET_FIELDS
+from workflux.session import checkpoint_ready
 
 
 def page_schema(item: T.StructType) -> T.StructType:
@@ -27,30 +34,60 @@ class PageChainError(ValueError):
     """The landed pages do not form one complete chain of links."""
 
 
-def _basename(path: str) -> str:
-    return path.rstrip("/").rsplit("/", 1)[-1].split("?", 1)[0]
-
-
-def page_order(links: list[tuple[str, str | None]]) -> dict[str, int]:
-    """Page number per file name, following next links from the only unreferenced page."""
-    by_name = {name: nxt for name, nxt in links}
-    targets = {_basename(n) for _, n in links if n}
-    missing = targets - set(by_name)
-    if missing:
-        raise PageChainError(f"next link to a missing page: {sorted(missing)[:3]}")
-    heads = [n for n in by_name if n not in targets]
-    if len(heads) != 1:
-        raise PageChainError(f"expected one first page, found {len(heads)}")
-    order, cur = {}, heads[0]
-    while cur is not None:
-        if cur in order:
-            raise PageChainError(f"link cycle at {cur}")
-        order[cur] = len(order)
-        nxt = by_name[cur]
-        cur = _basename(nxt) if nxt else None
-    if len(order) != len(by_name):
-        raise PageChainError("pages not reachable from the first page")
-    return order
+def link_target(link: str | Column) -> Column:
+    """The file name a next link points at: its last path segment without a query."""
+    c = F.col(link) if isinstance(link, str) else link
+    return F.substring_index(F.substring_index(c, "?", 1), "/", -1)
+
+
+def _first_rows(df: DataFrame, col: str, n: int = 3) -> list:
+    return [r[col] for r in df.select(col).limit(n).collect()]
+
+
+def check_chain(links: DataFrame) -> None:
+    """Raise :class:`PageChainError` unless every link names a landed page and one page starts the chain.
+
+    ``links`` holds ``_file`` and ``_next`` (NULL on the last page). With
+    every target landed and exactly one page that nothing links to, the
+    links form one chain, unless pages also form a cycle, which
+    :func:`page_numbers` detects.
+    """
+    files = links.select("_file")
+    missing = links.where(F.col("_next").isNotNull()).select(F.col("_next").alias("_file")).join(
+        files, "_file", "left_anti")
+    shown = _first_rows(missing, "_file")
+    if shown:
+        raise PageChainError(f"next link to a missing page: {shown}")
+    repeated = links.groupBy("_file").count().where(F.col("count") > 1)
+    shown = _first_rows(repeated, "_file")
+    if shown:
+        raise PageChainError(f"page file landed twice: {shown}")
+    heads = files.join(links.select(F.col("_next").alias("_file")), "_file", "left_anti")
+    found = heads.limit(2).count()
+    if found != 1:
+        raise PageChainError(f"expected one first page, found {'none' if found == 0 else 'several'}")
+
+
+def page_numbers(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """(_file, _page): 0-based position of each page along its next links."""
+    checkpoint_ready(spark)
+    check_chain(links)
+    n = links.count()
+    state = links.select("_file", F.col("_next").alias("_succ"),
+                         F.when(F.col("_next").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+                         .alias("_dist")).checkpoint()
+    rounds = 0
+    while state.where(F.col("_succ").isNotNull()).limit(1).count():
+        if rounds > math.ceil(math.log2(max(n, 2))) + 1:
+            raise PageChainError("the next links form a cycle")
+        ahead = state.select(F.col("_file").alias("_succ"), F.col("_succ").alias("_succ2"),
+                             F.col("_dist").alias("_dist2"))
+        state = (state.join(ahead, "_succ", "left")
+                 .select("_file", F.col("_succ2").alias("_succ"),
+                         (F.col("_dist") + F.coalesce(F.col("_dist2"), F.lit(0))).alias("_dist"))
+                 .checkpoint())
+        rounds += 1
+    return state.select("_file", (F.lit(n - 1) - F.col("_dist")).alias("_page"))
 
 
 def odata_pages_scan(spark: SparkSession, path: str, item: T.StructType = TICKET_FIELDS,
@@ -58,14 +95,8 @@ def odata_pages_scan(spark: SparkSession, path: str, item: T.StructType = TICKET
     """Items of all pages in link order and position, with ``out`` = 1-based rank."""
     pages = (spark.read.schema(page_schema(item)).option("multiLine", "true").option("mode", "FAILFAST")
              .json(path).select(F.col("_metadata.file_name").alias("_file"), "d"))
-    links = [(r["_file"], r["next"]) for r in pages.select("_file", F.col("d.__next").alias("next")).collect()]
-    order = page_order(links)
-    numbered = spark.createDataFrame(sorted(order.items(), key=lambda kv: kv[1]), "_file string, _page long")
+    links = pages.select("_file", link_target("d.__next").alias("_next"))
+    numbered = page_numbers(spark, links)
     items = pages.select("_file", F.posexplode("d.results").alias("_pos", "_item"))
-    counts = items.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-    offsets = (F.broadcast(numbered).join(counts, "_file", "left")
-               .withColumn("_off", F.coalesce(F.sum(F.coalesce("_n", F.lit(0))).over(
-                   Window.orderBy("_page").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    return (items.join(F.broadcast(offsets.select("_file", "_off")), "_file")
-            .select((F.col("_off") + F.col("_pos") + 1).cast("bigint").alias(out), "_item.*"))
+    ranked = number_by_page(items.join(numbered, "_file"), "_page", ["_pos"], out=out)
+    return ranked.select(out, "_item.*")
