@@ -27,10 +27,8 @@ def _same(a, b):
 
 
 def test_newest_per_key_takes_latest_run_and_keeps_null(spark):
-    r1 = spark.createDataFrame([("a", "a1"), ("b", "b1")], SMALL)
-    r2 = spark.createDataFrame([("a", "a2")], SMALL)
-    r3 = spark.createDataFrame([("b", None), ("c", "c3")], SMALL)
-    out = newest_per_key([(1, r1), (3, r3), (2, r2)])
+    rows = [(1, "a", "a1"), (1, "b", "b1"), (3, "b", None), (3, "c", "c3"), (2, "a", "a2")]
+    out = newest_per_key(spark.createDataFrame(rows, "run_id long, guid string, title string"))
     assert _rows(out) == [("a", "a2"), ("b", None), ("c", "c3")]
     assert out.columns == ["guid", "title"]
 
@@ -40,9 +38,10 @@ def test_apply_runs_resumes_without_reapplying(spark):
     batches = {1: [("a", "a1"), ("b", "b1")], 2: [("a", "a2")], 3: [("b", "b3"), ("c", "c3")]}
     built = []
 
-    def build(rid):
-        built.append(rid)
-        return spark.createDataFrame(batches[rid], SMALL)
+    def build(rids):
+        built.extend(rids)
+        rows = [(rid, *row) for rid in rids for row in batches[rid]]
+        return spark.createDataFrame(rows, "run_id long, guid string, title string")
 
     table = KeyedTable(spark, os.path.join(work, "t"), SMALL)
     applied = AppliedRuns(spark, os.path.join(work, "t", "_applied_runs"))

@@ -60,7 +60,7 @@ def thin_landing(rows: DataFrame, numbered: bool = False) -> DataFrame:
     ``land_ord`` orders the rows without a shuffle; ``numbered`` also adds
     the dense 1..n ``src_ord``, which costs a ranking pass over the landing.
     """
-    thin = rows.select("item_ord", "page_no", "page_pos", landing_order().alias("land_ord"),
+    thin = rows.select("item_ord", "run_id", "page_no", "page_pos", landing_order().alias("land_ord"),
                        null_token_to_null("GUID").alias("GUID"),
                        null_token_to_null("Status").alias("Status"),
                        "applicantId", "responsibleId")
@@ -73,17 +73,17 @@ def ticket_survivors(thin: DataFrame, users: DataFrame, directory: DataFrame,
     resolved = resolve_people(thin.select("item_ord", "applicantId", "responsibleId"),
                               latest_user_names(users), directory_one_per_name(directory))
     order = ["src_ord"] if "src_ord" in thin.columns else []
-    rows = thin.select("item_ord", "land_ord", *order, "GUID", "Status").join(resolved, "item_ord")
+    rows = thin.select("item_ord", "run_id", "land_ord", *order, "GUID", "Status").join(resolved, "item_ord")
     rows = exclude_prefix(rows, "responsible", settings.assignee_prefixes)
     rows = exclude_first_token(rows, "responsible", settings.assignee_fragments)
     rows = exclude_key_list(rows, "GUID", settings.blocked_keys)
-    return keep_first_per_key(rows, "GUID", order="land_ord").drop("land_ord")
+    return keep_first_per_key(rows, ["run_id", "GUID"], order="land_ord").drop("land_ord")
 
 
 def build_work_items(wide: DataFrame, calendar: Calendar, settings: FeedSettings = DEFAULTS) -> DataFrame:
     """Derive the 19 columns from cleaned wide rows joined with resolved people."""
     out = wide.select(
-        *(["src_ord"] if "src_ord" in wide.columns else []),
+        *[c for c in ("src_ord", "run_id") if c in wide.columns],
         extract_ticket_number("Title").alias("title"),
         F.col("GUID").alias("guid"),
         parse_utc_timestamp("Created").alias("created"),
@@ -107,6 +107,18 @@ def build_work_items(wide: DataFrame, calendar: Calendar, settings: FeedSettings
     return out
 
 
+def _work_items(spark: SparkSession, inputs: TicketInputs, rows: DataFrame, settings: FeedSettings,
+                calendar: Calendar | None, extra: list[str], numbered: bool) -> DataFrame:
+    survivors = ticket_survivors(thin_landing(rows, numbered=numbered), inputs.users, inputs.directory, settings)
+    wide = clean_null_tokens(rows.drop("GUID", "Status", "applicantId", "responsibleId",
+                                       "run_id", "landed_at", "page_no", "page_pos"))
+    wide = wide.join(survivors, "item_ord")
+    cal = calendar or Calendar(spark, inputs.overrides)
+    out = build_work_items(wide, cal, settings)
+    out = clean_null_tokens(out, [c for c in WORK_ITEM_COLUMNS])
+    return out.select(*extra, *[F.col(f.name).cast(f.dataType) for f in WORK_ITEMS.fields])
+
+
 def ticket_work_items(spark: SparkSession, inputs: TicketInputs, settings: FeedSettings = DEFAULTS,
                       run_id: int | None = None, calendar: Calendar | None = None,
                       keep_order: bool = False) -> DataFrame:
@@ -115,16 +127,20 @@ def ticket_work_items(spark: SparkSession, inputs: TicketInputs, settings: FeedS
     Returns the 19 work-item columns (plus ``src_ord`` when ``keep_order``).
     """
     rid = current_run_id(inputs.runs) if run_id is None else run_id
-    rows = run_rows(inputs.items, rid)
-    survivors = ticket_survivors(thin_landing(rows, numbered=keep_order), inputs.users, inputs.directory, settings)
-    wide = clean_null_tokens(rows.drop("GUID", "Status", "applicantId", "responsibleId",
-                                       "run_id", "landed_at", "page_no", "page_pos"))
-    wide = wide.join(survivors, "item_ord")
-    cal = calendar or Calendar(spark, inputs.overrides)
-    out = build_work_items(wide, cal, settings)
-    out = clean_null_tokens(out, [c for c in WORK_ITEM_COLUMNS])
-    cols = (["src_ord"] if keep_order else []) + [F.col(f.name).cast(f.dataType) for f in WORK_ITEMS.fields]
-    return out.select(*cols)
+    return _work_items(spark, inputs, run_rows(inputs.items, rid), settings, calendar,
+                       ["src_ord"] if keep_order else [], keep_order)
+
+
+def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, run_ids: list[int],
+                              settings: FeedSettings = DEFAULTS, calendar: Calendar | None = None) -> DataFrame:
+    """The ticket batches of several landing runs in one plan, as ``run_id`` plus the 19 columns.
+
+    Every rule is applied per run (first per key means first within the
+    run), so each run's rows equal :func:`ticket_work_items` of that run.
+    The landing is scanned once for all runs.
+    """
+    rows = inputs.items.where(F.col("run_id").isin([int(r) for r in run_ids]))
+    return _work_items(spark, inputs, rows, settings, calendar, ["run_id"], False)
 
 
 def read_ticket_work_items(spark: SparkSession, folder: str, settings: FeedSettings = DEFAULTS,

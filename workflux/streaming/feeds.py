@@ -10,7 +10,7 @@ from workflux.operators.upsert import check_batch_keys, keyed_upsert
 from workflux.operators.worktime import Calendar
 from workflux.plans.changelog import change_log_work_items
 from workflux.plans.loads import TARGET_SCHEMA
-from workflux.plans.tickets import TicketInputs, ticket_work_items
+from workflux.plans.tickets import TicketInputs, ticket_work_items_of_runs
 from workflux.schemas import TARGET_COLUMNS
 from workflux.session import new_run_folder
 from workflux.settings import DEFAULTS, FeedSettings
@@ -43,9 +43,9 @@ def ticket_snapshot_stream(spark: SparkSession, folder: str, run_log: str | None
     calendar = Calendar(spark, inputs.overrides)
     table = KeyedTable(spark, f"{work}/work_items", TARGET_SCHEMA)
 
-    def build(run_id: int) -> DataFrame:
-        batch = ticket_work_items(spark, inputs, settings, run_id=run_id, calendar=calendar)
-        return batch.where(F.col("guid").isNotNull()).select(*TARGET_COLUMNS)
+    def build(run_ids: list[int]) -> DataFrame:
+        batch = ticket_work_items_of_runs(spark, inputs, run_ids, settings, calendar=calendar)
+        return batch.where(F.col("guid").isNotNull()).select("run_id", *TARGET_COLUMNS)
 
     snapshot_refresh(spark, run_log or run_log_source(folder), TICKETS, build, table, f"{work}/_checkpoint",
                      lambda: read_table(spark, folder, "work_items"), _staged_merge(spark, work),
@@ -61,8 +61,9 @@ def change_log_snapshot_stream(spark: SparkSession, folder: str, run_log: str |
     table = KeyedTable(spark, f"{work}/work_items", TARGET_SCHEMA)
     grid = read_table(spark, folder, "family_change_grid")
 
-    def build(_run_id: int) -> DataFrame:
-        return change_log_work_items(grid, settings)
+    def build(run_ids: list[int]) -> DataFrame:
+        # The grid holds only the newest sheet, so every run's batch is that sheet.
+        return change_log_work_items(grid, settings).withColumn("run_id", F.lit(max(run_ids)).cast("bigint"))
 
     snapshot_refresh(spark, run_log or run_log_source(folder), FAMILIES, build, table, f"{work}/_checkpoint",
                      lambda: read_table(spark, folder, "work_items"), _staged_merge(spark, work))

@@ -12,9 +12,9 @@ records the run it applied. A micro-batch replayed after a crash skips runs
 the table already holds, so nothing is applied twice and nothing is skipped.
 The keyed table is the only state; no watermark is needed.
 
-Runs that are ready together are folded before the merge: every run's
-batch is built, and per key the row of the newest run that holds the key
-is kept. Applying those runs one by one would leave exactly that row, since
+Runs that are ready together are folded before the merge: their batches
+are built in one plan (one scan of the landing, every rule applied per
+run), and per key the row of the newest run that holds the key is kept. Applying those runs one by one would leave exactly that row, since
 a run's batch carries every column, but folding rewrites the keyed table
 once per group instead of once per run. A group is committed as one
 version, so each run in it is applied whole or not at all.
@@ -23,7 +23,6 @@ version, so each run in it is applied whole or not at all.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -56,22 +55,18 @@ class AppliedRuns:
         out.close()
 
 
-BatchBuilder = Callable[[int], DataFrame]
+BatchBuilder = Callable[[list[int]], DataFrame]
 Merger = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def newest_per_key(batches: list[tuple[int, DataFrame]], key: str = "guid") -> DataFrame:
-    """Stack run batches and keep, per key, the row of the highest run id.
+def newest_per_key(batches: DataFrame, key: str = "guid", run: str = "run_id") -> DataFrame:
+    """Keep, per key, the row of the highest ``run``; drops the ``run`` column.
 
-    Each batch holds a key at most once, so a key's group has at most one
-    row per run: no group can grow with the data.
+    Each run holds a key at most once, so a key's group has at most one row
+    per run: no group can grow with the data.
     """
-    if len(batches) == 1:
-        return batches[0][1]
-    cols = batches[0][1].columns
-    stacked = reduce(DataFrame.unionByName,
-                     [b.select(*cols, F.lit(rid).cast("bigint").alias("_run")) for rid, b in batches])
-    newest = stacked.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_run")).alias("_row"))
+    cols = [c for c in batches.columns if c != run]
+    newest = batches.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(run)).alias("_row"))
     return newest.select("_row.*")
 
 
@@ -80,14 +75,18 @@ def apply_runs(spark: SparkSession, run_ids: list[int], build: BatchBuilder, tab
                fold: int = 8) -> list[int]:
     """Apply runs in ascending order, skipping those already applied; returns the applied ones.
 
-    Up to ``fold`` consecutive runs share one merge and one committed version.
+    ``build`` turns a list of run ids into one DataFrame of their batches with
+    a ``run_id`` column. Up to ``fold`` consecutive runs share one merge and
+    one committed version.
     """
     done = applied.ids()
     pending = [rid for rid in sorted(set(run_ids)) if rid not in done]
-    for start in range(0, len(pending), max(1, fold)):
-        group = pending[start:start + max(1, fold)]
+    step = max(1, fold)
+    for start in range(0, len(pending), step):
+        group = pending[start:start + step]
         target = table.read() if table.current_version() is not None else initial()
-        batch = newest_per_key([(rid, build(rid)) for rid in group], table.key)
+        built = build(group)
+        batch = built.drop("run_id") if len(group) == 1 else newest_per_key(built, table.key)
         version = table.commit(merge(target, batch))
         for rid in group:
             applied.mark(rid, version)
