@@ -14,7 +14,7 @@ from workflux.plans.changelog import change_log_stages, change_log_work_items
 from workflux.plans.tickets import TicketInputs, ticket_work_items
 from workflux.schemas import TARGET_COLUMNS
 from workflux.settings import DEFAULTS, FINISHED_STATUSES
-from workflux.sources.landing import current_run_id, read_current_landing
+from workflux.sources.landing import current_run_id, read_current_landing, run_rows
 from workflux.sources.csvio import csv_scan, csv_snapshot_sink
 from workflux.sources.tables import read_table
 from workflux.session import new_run_folder
@@ -69,7 +69,8 @@ def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, removed and produced at each audited stage of both feeds."""
     stages = change_log_stages(read_table(spark, folder, "family_change_grid"))
     return union_by_name(
-        count_rows(read_current_landing(spark, folder), "tickets", "extracted"),
+        count_rows(run_rows(read_table(spark, folder, "ticket_items"),
+                            current_run_id(read_table(spark, folder, "refresh_runs"))), "tickets", "extracted"),
         count_rows(read_table(spark, folder, "site_users"), "tickets", "users"),
         count_rows(read_table(spark, folder, "staff_directory"), "tickets", "directory"),
         count_rows(_tickets(spark, folder), "tickets", "produced"),
