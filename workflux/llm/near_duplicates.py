@@ -8,8 +8,9 @@ plain Jaccard similarity.
 
 Documents that agree in all registers of a band become candidates, and the exact shingle sets decide. Equal texts are one
 vertex from the start. In each band's bucket all texts are first held against one of them, and the links found are drawn
-together into classes. Only pairs that share a bucket and are still in different classes are left after that: these are
-held against each other in full, so that a link between different texts isn't lost.
+together into classes. Texts that share a bucket and are still in different classes go through an exact join after that,
+so that no link between them is lost: two sets can only be similar enough if they share one of their rarest shingles.
+Thousands of texts around one common passage, or around one much-copied text, thus never become all their pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workflux.llm.graph import components
@@ -28,6 +29,8 @@ from workflux.session import checkpoint_ready
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+#: Size of the bit maps that tell apart most sets of up to about as many shingles.
+BITS = 512
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,21 +94,60 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, and for each of BITS hash values whether an odd number of them has it."""
     for batch, data, bounds in blocks(batches):
         value, row, _ = shingles(data, bounds)
-        ends = np.append(0, np.cumsum(np.bincount(row, minlength=batch.num_rows)))
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.astype(np.int64)))], names=["key", "shingles"])
+        rows = batch.num_rows
+        ends = np.append(0, np.cumsum(np.bincount(row, minlength=rows)))
+        odd = np.bincount(row * BITS + (value % np.uint64(BITS)).astype(np.int64), minlength=rows * BITS) & 1
+        words = np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+        yield pa.RecordBatch.from_arrays([
+            batch.column("key"),
+            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.astype(np.int64))),
+            pa.FixedSizeListArray.from_arrays(pa.array(words), BITS // 64).cast(pa.list_(pa.int64())),
+        ], names=["key", "shingles", "bits"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _sets_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    return texts.join(keys, "key", "left_semi").dropDuplicates(["key"]).mapInArrow(_sets, "key long, shingles array<long>, bits array<long>").checkpoint()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of keys whose shingle sets have a Jaccard similarity of `similarity` at least."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]).mapInArrow(_sets, "key long, shingles array<long>").checkpoint()
-    left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
+    left, right = (sets.select(F.col("key").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     both = F.size(F.array_intersect("x", "y"))
     return pairs.join(left, "a").join(right, "b").where(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
+def _across(sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of keys from different classes that share a shingle among the rarest ones of both.
+
+    If sets of n shingles are ordered from rare to frequent, any two with the wanted similarity share one of the first
+    n - similarity * n + 1. Each bit in which their bit maps differ is a shingle that one of them lacks, so pairs with too
+    many such bits are left out in the join itself. `roots` has the class of each key in `sets`.
+    """
+    each = sets.select("key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    known = each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("key")
+    first = F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1
+    lone = F.col("size") - F.count("*").over(own)
+    rare = each.join(known, "shingle").withColumn("place", lone + F.row_number().over(own.orderBy("texts", "shingle")))
+    rare = rare.where(F.col("place") <= first).join(roots, "key").select("shingle", "key", "size", "root")
+    main = rare.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+    split = rare.join(main.where("roots > 1"), "shingle").join(sets.select("key", "bits"), "key").checkpoint()
+    x = split.where("root <> main").select("shingle", F.col("key").alias("x"), "size", "root", "bits")
+    y = split.select("shingle", F.col("key").alias("y"), F.col("size").alias("other"), F.col("root").alias("its_root"), F.col("bits").alias("its_bits"))
+    differ = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("its_bits")[i])) for i in range(BITS // 64))
+    close = _near(F.col("size"), F.col("other"), similarity) & (differ * (1 + similarity) <= (F.col("size") + F.col("other")) * (1 - similarity) + 1e-9)
+    found = x.join(y, "shingle").where((F.col("root") != F.col("its_root")) & close)
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _near(x: Column, y: Column, similarity: float) -> Column:
+    """Whether sets of these sizes can be similar enough: x / y is the most they can reach."""
+    return F.least(x, y) >= similarity * F.greatest(x, y)
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """One row per document: `class_id` (the smallest id of its class) and `class_size`.
 
@@ -120,21 +162,18 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     copies = sketches.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.first("bands").alias("bands"))
     member = copies.select("key", "size", F.explode("bands").alias("band"))
     bucket = member.groupBy("band").agg(F.min_by("key", F.xxhash64("band", "key")).alias("a"), F.count("*").alias("n")).where("n > 1")
-    # Sets of sizes x <= y can reach a similarity of x / y at most.
-    near = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
     shared = member.join(bucket, "band").checkpoint()
     sizes = copies.select(F.col("key").alias("a"), F.col("size").alias("other"))
-    first = shared.where("key <> a").select("a", F.col("key").alias("b"), "size").distinct().join(sizes, "a").where(near(F.col("size"), F.col("other"))).select("a", "b")
-    links = _verified(first.checkpoint(), texts, similarity).checkpoint()
+    pairs = shared.where("key <> a").select("a", F.col("key").alias("b"), "size").distinct()
+    pairs = pairs.join(sizes, "a").where(_near(F.col("size"), F.col("other"), similarity)).select("a", "b").checkpoint()
+    links = _verified(pairs, _sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("key"))), similarity).checkpoint()
     roots = components(links)
-    named = shared.join(roots.withColumnRenamed("node", "key"), "key", "left").select("band", "key", "size", F.coalesce("root", "key").alias("root"))
+    named = shared.join(roots.withColumnRenamed("node", "key"), "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
     split = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    open_ = named.join(split, "band")
-    x, y = open_.toDF("band", "a", "size", "root"), open_.toDF("band", "b", "other", "its_root")
-    rest = x.join(y, "band").where((F.col("a") < F.col("b")) & (F.col("root") != F.col("its_root")) & near(F.col("size"), F.col("other"))).select("a", "b").distinct()
-    rest = rest.join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti").checkpoint()
-    if not rest.isEmpty():
-        roots = components(links.unionByName(_verified(rest, texts, similarity)))
+    apart = named.join(split, "band", "left_semi").select("key", "root").distinct().checkpoint()
+    if not apart.isEmpty():
+        sets = _sets_of(texts, apart)
+        roots = components(links.unionByName(_verified(_across(sets, apart, similarity), sets, similarity)))
     placed = sketches.select("id", "size", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     placed = placed.select("id", "size", F.coalesce("root", "key").alias("root"))
     classes = placed.where("size > 0").groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
