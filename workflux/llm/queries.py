@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workflux.llm import near_duplicates as near
-from workflux.llm import repetition
+from workflux.llm import decontamination, quality, repetition
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _part(parts: int) -> Column:
+    """A fixed part of the documents, from 0 to parts - 1, to hold some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near.near_duplicate_classes(_table(spark, folder, "documents"))
@@ -20,3 +26,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of every document, and whether it is kept."""
     return repetition.repetition_rules(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items found in documents, and where."""
+    return decontamination.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learnt from four fifths of the labels."""
+    scores = quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _part(5) != 0)
+    return scores.select("doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
