@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workflux.llm import near_duplicates as near
-from workflux.llm import decontamination, quality, repetition
+from workflux.llm import decontamination, packing, quality, repetition
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +39,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learnt from four fifths of the labels."""
     scores = quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _part(5) != 0)
     return scores.select("doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in the training sequences; the vocabulary lies in TOKENIZER_DIR."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.piece_checksum(packing.packed_sequences(_table(spark, folder, "documents"), vocabulary))
