@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workflux.llm import near_duplicates as near
-from workflux.llm import decontamination, packing, quality, repetition
+from workflux.llm import credentials, decontamination, packing, quality, repetition, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document stands in the training sequences; the vocabulary lies in TOKENIZER_DIR."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.piece_checksum(packing.packed_sequences(_table(spark, folder, "documents"), vocabulary))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of near-equal bytes; with one more shard, documents would move."""
+    shards = sharding.kd_tree_shards(_table(spark, folder, "documents"), 8)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in every document, with a digest of those that count by themselves."""
+    spans = credentials.find_credentials(_table(spark, folder, "documents"))
+    strong = F.filter("spans", lambda s: s["kind"].isin(*credentials.STRONG))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return spans.select("doc_id", *map(count, credentials.STRONG), F.sha2(credentials.span_list(strong), 256).alias("base_sha256"), credentials.span_list(F.col("spans")).alias("spans"))
