@@ -76,3 +76,15 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 def span_list(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """The text with a mark in place of its spans, which are ordered by start and may overlap."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def cut(done: Column, span: Column) -> Column:
+        fresh = span["start"] >= done["at"]
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(fresh, F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"]).alias("out"))
+
+    return F.aggregate(spans, start, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))

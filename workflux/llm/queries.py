@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workflux.llm import near_duplicates as near
-from workflux.llm import credentials, decontamination, packing, quality, repetition, sharding
+from workflux.llm import credentials, decontamination, licences, packing, page_text, quality, repetition, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,13 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     strong = F.filter("spans", lambda s: s["kind"].isin(*credentials.STRONG))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return spans.select("doc_id", *map(count, credentials.STRONG), F.sha2(credentials.span_list(strong), 256).alias("base_sha256"), credentials.span_list(F.col("spans")).alias("spans"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licence texts and notices in documents."""
+    return licences.licence_notices(_table(spark, folder, "documents"))
+
+
+def main_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from workflux.session import checkpoint_ready
 
 #: Bits of the cutting key that one pass looks at, and the bits of its two parts.
-STEP, KEY, SALT = 16, 64, 32
+STEP, KEY, SALT = 8, 64, 32
 #: Rows that are numbered in one task, about.
 NUMBERED = 50_000
 
