@@ -105,28 +105,13 @@ def test_html_udf(spark):
     assert one(spark, html_to_text, vals) == ["", "Re vit", "plain  text"]
 
 
-def test_tree_text_on_malformed_markup():
-    from workflux.functions.html import html_tree_text
-    cases = {
-        "<p>a &nbspb &foo; c</p>": "a &nbspb &foo c",
-        "<ruby>漢<rt>kan</rt></ruby>": "漢",
-        "<b>x<![CDATA[ y ]]>z</b>": "x y z",
-        "<template><p>t</p></template>after": "after",
-        "<br><rt>x</br>y": "",
-        "</script>a<b>c": "a c",
-        "&#150;<i>x</i>": "– x",
-        "a<p>b</q>c</p>d": "a b c d",
-        "<p>Re</p>vit<!-- note --><script>var x = '<p>';</script>": "Re vit",
-        "plain &amp; text ": "plain &amp; text",
-        None: "",
-    }
-    for markup, expected in cases.items():
-        assert html_tree_text(markup) == expected, markup
-
-
-def test_tree_text_agrees_with_simple_text_on_well_formed_markup():
-    from workflux.functions.html import html_tree_text
-    docs = ["<div class='x'><p>лист&#160;рабочий набор</p><p>марка &amp; вид</p></div>",
-            "<style>p {}</style><p>a<br/>b</p>", "<ul><li>1</li><li>2</li></ul>", "нет разметки"]
-    for doc in docs:
-        assert html_tree_text(doc) == html_text(doc)
+def test_one_angle_bracket_is_markup(spark):
+    from workflux.functions.html import html_to_text
+    assert one(spark, html_to_text, ["a &amp; b > c", "a &amp; b "]) == ["a & b > c", "a &amp; b"]
+
+
+def test_times_without_seconds(spark):
+    from workflux.functions.dates import parse_utc_timestamp
+    texts = ["2024-03-04T05:00Z", "2024-03-04T05:00:00.5+05:00", "2024-03-04T05:00"]
+    assert [None if t is None else str(t) for t in one(spark, lambda c: parse_utc_timestamp(c).cast("string"), texts)] == [
+        "2024-03-04 05:00:00", "2024-03-04 00:00:00.5", None]

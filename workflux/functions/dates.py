@@ -12,8 +12,8 @@ from pyspark.sql import Column, functions as F
 
 from workflux.functions.text import _col
 
-# ISO-8601 instants with a date, a time, optional fraction and a zone.
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 instants with a date, a time (seconds and their fraction are optional) and a zone.
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
 # day.month.year with a four-digit year and no surrounding spaces.
 _DAY_MONTH_YEAR = r"^\d{1,2}\.\d{1,2}\.\d{4}$"
 # The range of dates a nanosecond timestamp can hold.
@@ -26,7 +26,8 @@ _MONDAY = dt.date(1970, 1, 5)
 def parse_utc_timestamp(c: Column | str) -> Column:
     """An ISO text with a zone gives its instant; anything else gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_INSTANT), F.try_to_timestamp(c))
+    with_seconds = F.regexp_replace(c, r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})$", "$1:00$2")
+    return F.when(c.rlike(_ISO_INSTANT), F.try_to_timestamp(with_seconds))
 
 
 def parse_sheet_date(c: Column | str, default: dt.date | None = None) -> Column:

@@ -1,16 +1,15 @@
 """Order-aware deduplication.
 
-"Keep the first row" is a hash aggregate of the smallest order value per
-group followed by a semi-join on that (unique) order value. The aggregate
-combines map-side, so a key that holds a third of all rows costs one
-partial-aggregate row per task instead of one giant window partition.
+"Keep the first row" is a row number of one within the key. Spark cuts every
+key to one row per task before the shuffle, so a key that holds a third of all
+rows costs one row per task, and the input is computed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def keep_first_per_key(df: DataFrame, key: str | list[str], order: str = "src_ord") -> DataFrame:
@@ -19,8 +18,8 @@ def keep_first_per_key(df: DataFrame, key: str | list[str], order: str = "src_or
     ``order`` must be unique across ``df``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    firsts = df.groupBy(*keys).agg(F.min(order).alias("_first"))
-    return df.join(firsts.select(F.col("_first").alias(order)), order, "left_semi")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def distinct_rows(df: DataFrame, data_cols: Iterable[str], order: str = "src_ord") -> DataFrame:

@@ -9,9 +9,9 @@ builds the part that rules do give, as a date dimension with the same
 ``(d, is_working)`` shape as the override table, so it can stand in for it
 or be compared with it.
 
-The calendar spans a bounded number of days (checked against
-:data:`MAX_CALENDAR_DAYS` of the working-time module), so its windows run
-over one small ordered partition and it is broadcast where it is joined.
+The calendar has one row per day, under three million up to the year 9999, so
+its windows run over one small ordered partition and it is broadcast where it
+is joined.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from workflux.functions.dates import is_weekday
-from workflux.operators.worktime import MAX_CALENDAR_DAYS
 
 # Non-working public holidays as (month, day, name). Weekend days among the
 # January ones do not move by rule; every other holiday on a weekend does.
@@ -45,8 +44,6 @@ PUBLIC_HOLIDAYS: tuple[tuple[int, int, str], ...] = (
 )
 # The last January day whose weekend occurrence is not carried over by rule.
 NEW_YEAR_LAST_DAY = 8
-# How far ahead to look for the working day a holiday moves to.
-_CARRY_HORIZON_DAYS = 14
 
 _HOLIDAY_SCHEMA = T.StructType([
     T.StructField("_h_month", T.IntegerType(), False),
@@ -67,16 +64,13 @@ def rule_days(spark: SparkSession, start: dt.date, end: dt.date,
     ``holiday`` names the holiday of a holiday or of the holiday a day off
     was moved from.
     """
-    span = (end - start).days + 1
-    if span > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {span} days exceeds {MAX_CALENDAR_DAYS}")
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d"))
     marked = (days.join(F.broadcast(_holiday_table(spark, holidays)),
                         (F.month("d") == F.col("_h_month")) & (F.dayofmonth("d") == F.col("_h_day")), "left")
               .select("d", "holiday"))
     weekday = is_weekday("d")
     plain_working = weekday & F.col("holiday").isNull()
-    ahead = Window.orderBy("d").rowsBetween(1, _CARRY_HORIZON_DAYS)
+    ahead = Window.orderBy("d").rowsBetween(1, Window.unboundedFollowing)
     carries = (F.col("holiday").isNotNull() & ~weekday
                & ~((F.month("d") == 1) & (F.dayofmonth("d") <= NEW_YEAR_LAST_DAY)))
     moves = (marked.withColumn("_next_working", F.min(F.when(plain_working, F.col("d"))).over(ahead))

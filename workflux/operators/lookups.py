@@ -76,7 +76,3 @@ def enrich_left(df: DataFrame, directory_single: DataFrame, name_col: str = "aut
     d = directory_single.select(F.col("display_name").alias("_dn"), "department", "project_section")
     return df.join(d, df[name_col] == d["_dn"], "left").drop("_dn")
 
-
-def lookup_names(thin: DataFrame, users_latest: DataFrame, row_id: str = "item_ord") -> DataFrame:
-    """Author and assignee names only (no directory), for single-purpose reports."""
-    return resolve_people(thin, users_latest, row_id=row_id)

@@ -97,11 +97,6 @@ def clean_null_tokens(df: DataFrame, columns: Iterable[str] | None = None,
     return df.withColumns({c: null_token_to_null(c, listed) for c in targets})
 
 
-def clean_array_tokens(df: DataFrame, column: str, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Null tokens inside an array of strings become NULL elements."""
-    listed = null_tokens_array(tokens)
-    return df.withColumn(column, F.transform(column, lambda x: null_token_to_null(x, listed)))
-
 
 def union_by_name(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; columns missing from a frame are NULL."""

@@ -2,9 +2,9 @@
 
 The calendar is a date dimension ``(d, is_working, cum_working)``: Monday to
 Friday work unless an override row says otherwise, and ``cum_working``
-counts working days from the first calendar day. Its size is bounded by the
-number of days it spans (a few thousand rows), so it is broadcast, checked
-against :data:`MAX_CALENDAR_DAYS`. Dates outside the calendar fall back to
+counts working days from the first calendar day. It has one row per day it
+spans (a few thousand as a rule, under three million if an override carries a
+stray date in the year 9999), so it is broadcast. Dates outside it fall back to
 the plain weekday rule, with the counter continued by a closed-form weekday
 count, so no ticket date is ever lost.
 """
@@ -18,9 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from workflux.functions.dates import is_weekday, to_local_time, weekday_count
 from workflux.settings import DEFAULTS, FeedSettings
 
-MAX_CALENDAR_DAYS = 250_000
-
-
 def override_days(overrides: DataFrame) -> DataFrame:
     """One row per override date (exact repeats collapse)."""
     return overrides.groupBy("d").agg(F.max("is_working").alias("is_working"))
@@ -55,9 +52,6 @@ def working_calendar(spark: SparkSession, overrides: DataFrame, start: dt.date |
     if start is None or end is None:
         lo, hi = calendar_span(overrides)
         start, end = start or lo, end or hi
-    days = (end - start).days + 1
-    if days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {days} days exceeds {MAX_CALENDAR_DAYS}")
     base = (spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d")))
     cal = (base.join(F.broadcast(override_days(overrides)), "d", "left")
            .select("d", F.coalesce(F.col("is_working"), is_weekday("d")).alias("is_working")))

@@ -16,6 +16,7 @@ from workflux.schemas import TARGET_COLUMNS
 from workflux.settings import DEFAULTS, FINISHED_STATUSES
 from workflux.sources.landing import current_run_id, read_current_landing, run_rows
 from workflux.sources.csvio import csv_scan, csv_snapshot_sink
+from workflux.sources.keyed_table import KeyedTable
 from workflux.sources.tables import read_table
 from workflux.session import new_run_folder
 from workflux.schemas import WORK_ITEMS
@@ -86,13 +87,15 @@ def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the landing's (guid, status, comment) into the work-item table, checking keys."""
+    """Upsert the landing's (guid, status, comment) into the work-item table, checking keys, and read back what was committed."""
     from workflux.operators.upsert import check_batch_keys
     landing = read_current_landing(spark, folder)
     firsts = keep_first_per_key(landing, "GUID").where(F.col("GUID").isNotNull())
     batch = firsts.select(F.col("GUID").alias("guid"), F.col("Status").alias("status"), "comment")
     check_batch_keys(batch)
-    return keyed_upsert(read_table(spark, folder, "work_items"), batch, columns=TARGET_COLUMNS)
+    table = KeyedTable(spark, new_run_folder(spark, "status-upsert"), WORK_ITEMS)
+    table.commit(keyed_upsert(read_table(spark, folder, "work_items"), batch, columns=TARGET_COLUMNS))
+    return table.read().select(*TARGET_COLUMNS)
 
 
 def work_items_csv_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from workflux.functions.dates import parse_utc_timestamp, to_local_time
-from workflux.functions.html import html_to_text, html_to_tree_text
+from workflux.functions.html import html_to_text
 from workflux.functions.text import (extract_ticket_number as ticket_number, id_list_text, map_category,
                                      parse_id_list as id_list, strip_ordinal_prefix as strip_prefix)
 from workflux.operators import lookups
@@ -25,7 +25,7 @@ from workflux.schemas import TICKET_FIELD_NAMES
 from workflux.settings import (DEFAULTS, TICKET_RENAMES, UNASSIGNED, UNASSIGNED_STATUSES)
 from workflux.sources.csvio import csv_scan, csv_snapshot_sink
 from workflux.sources.landing import read_current_landing, site_users_scan as users_scan
-from workflux.sources.tables import read_table
+from workflux.sources.tables import read_table, source_columns, table_path
 from workflux.session import new_run_folder
 from pyspark.sql import types as T
 
@@ -52,7 +52,8 @@ def directory_one_per_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_existing_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The 14 requested ticket fields that exist, in request order, for every landed row."""
-    items = read_table(spark, folder, "ticket_items")
+    stored = source_columns(spark, table_path(folder, "ticket_items"))
+    items = read_table(spark, folder, "ticket_items").select(*stored)
     return select_existing(items, ["item_ord", *TICKET_FIELD_NAMES])
 
 
@@ -163,20 +164,6 @@ def html_description_text(spark: SparkSession, folder: str) -> DataFrame:
     return landing.select("src_ord", html_to_text("detailed_description").alias("text"))
 
 
-def html_description_parity(spark: SparkSession, folder: str) -> DataFrame:
-    """Description text as a full tree-building HTML parser gives it, even on malformed markup.
-
-    ``matches_simple`` tells whether the streaming converter of
-    :func:`html_description_text` gives the same text, so a run shows which
-    descriptions depend on how broken markup is repaired.
-    """
-    landing = read_current_landing(spark, folder)
-    tree = html_to_tree_text("detailed_description")
-    simple = html_to_text("detailed_description")
-    return landing.select("src_ord", tree.alias("text"), simple.alias("_simple")).select(
-        "src_ord", "text", (F.col("text") == F.col("_simple")).alias("matches_simple"))
-
-
 def extract_ticket_number(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket number cut out of the title."""
     return read_current_landing(spark, folder).select("src_ord", ticket_number("Title").alias("title"))

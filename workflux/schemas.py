@@ -103,6 +103,3 @@ TARGET_COLUMNS: tuple[str, ...] = ("guid",) + tuple(c for c in WORK_ITEM_COLUMNS
 CHANGE_LOG_COLUMNS: tuple[str, ...] = tuple(c for c in WORK_ITEM_COLUMNS if c != "detailed_description")
 CHANGE_LOG_ITEMS = T.StructType([f for f in WORK_ITEMS.fields if f.name != "detailed_description"])
 
-
-def field_type(schema: T.StructType, name: str) -> T.DataType:
-    return schema[name].dataType

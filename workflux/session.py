@@ -3,8 +3,8 @@
 All timestamps are instants and every parse or format assumes a UTC session
 time zone, so :func:`prepare` pins it. Jobs that write (staging tables,
 snapshots, stream checkpoints) write under the folder the cluster names in
-``spark.checkpoint.dir``; a private temporary folder is used only when that
-setting is unset, as in local tests.
+``spark.checkpoint.dir``. Only a local master may do without that setting and
+gets a private temporary folder.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="workflux-")
         sc.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
