@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workflux.llm import near_duplicates as near
-from workflux.llm import credentials, decontamination, licences, packing, page_text, quality, repetition, sharding
+from workflux.llm import credentials, decontamination, language_model, licences, packing, page_text, quality, repetition, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,9 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def main_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document, learnt from six sevenths of them."""
+    scores = language_model.language_model_scores(_table(spark, folder, "documents"), _part(7) != 2)
+    return scores.select("doc_id", (_part(7) == 2).alias("held_out"), *scores.columns[1:])
