@@ -25,14 +25,15 @@ def test_probabilities_add_up_to_one():
         assert math.isclose(sum(10 ** scorer.log10((context << 8 | np.arange(256)) & (1 << 8 * lm.ORDER) - 1)), 1, rel_tol=1e-9)
 
 
-def test_base_scores_and_held_out_gain(spark, monkeypatch):
+def test_base_scores_and_held_out_texts(spark, monkeypatch):
     monkeypatch.setattr(lm, "KEPT", 10_000)  # so that words seen once take the way of rare ones
     rng = random.Random(3)
     parts = ["an", "the", "ing", "ou", "er", "ti", "É", "so"]
-    words = ["".join(rng.choices(parts, k=rng.randrange(1, 5))) for _ in range(3000)]
-    texts = [" ".join(rng.choices(words, k=rng.randrange(1, 120))) for _ in range(300)] + [None, "", " \n", "The THE the\x85"]
-    docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
-    got = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") % 7 != 2).collect()}
+    word = lambda: "".join(rng.choices(parts, k=rng.randrange(1, 7)))
+    texts = [" ".join(word() for _ in range(rng.randrange(1, 120))) for _ in range(300)] + [None, "", " \n", "The THE the\x85"]
+    backwards = [(7000 + i, t[::-1], 1.0) for i, t in enumerate(texts[2:300:7])]
+    docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)] + backwards, "doc_id long, text string, score double")
+    got = {r.doc_id: r for r in lm.language_model_scores(docs, (F.col("doc_id") % 7 != 2) & (F.col("doc_id") < 7000)).collect()}
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
     count = Counter(w for i, x in enumerate(tokens) if i % 7 != 2 for w in x)
     total = sum(count.values())
@@ -40,8 +41,7 @@ def test_base_scores_and_held_out_gain(spark, monkeypatch):
         base = sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in x)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(x), sum(count[w] > 0 for w in x), total)
         assert math.isclose(got[i].base_score, base, abs_tol=1e-6)
-    held = [got[i] for i in range(2, 300, 7)]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    assert np.mean([got[i].score > got[7000 + k].score for k, i in enumerate(range(2, 300, 7))]) > 0.9
 
 
 def test_no_rows(spark):

@@ -77,6 +77,7 @@ class Scorer:
 
     def __init__(self, trie: Trie) -> None:
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.contexts: list[np.ndarray] = []
         parents = np.zeros(1, np.int64)
         for last, start, share in trie.levels:
             start = start.decoded()
@@ -88,6 +89,7 @@ class Scorer:
             lower = 10 ** self.log10(gram)
             rest = 1 - np.bincount(context, share, len(parents))
             self.levels.append((context << 8 | last, share, rest / np.maximum(1 - np.bincount(context, lower, len(parents)), 1e-12)))
+            self.contexts.append(parents)
             parents = gram
 
     def _child(self, level: int, entry: np.ndarray, byte: np.ndarray) -> np.ndarray:
@@ -103,9 +105,10 @@ class Scorer:
         """The log10 probability of each n-gram's last byte after its others."""
         chance = np.full(len(gram), 1 / 256)
         for order in range(len(self.levels)):
-            context = np.zeros(len(gram), np.int64)
-            for level in range(order):
-                context = self._child(level, context, gram >> 8 * (order - level) & 255)
+            known, wanted = self.contexts[order], gram >> 8 & (1 << 8 * order) - 1
+            context = np.minimum(np.searchsorted(known, wanted), len(known) - 1) if len(known) else np.full(len(gram), -1)
+            if len(known):
+                context = np.where(known[context] == wanted, context, -1)
             found = self._child(order, context, gram & 255)
             _, share, back_off = self.levels[order]
             chance = np.where(context >= 0, back_off[context] * chance, chance)
