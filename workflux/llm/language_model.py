@@ -106,9 +106,10 @@ class Scorer:
         chance = np.full(len(gram), 1 / 256)
         for order in range(len(self.levels)):
             known, wanted = self.contexts[order], gram >> 8 & (1 << 8 * order) - 1
-            context = np.minimum(np.searchsorted(known, wanted), len(known) - 1) if len(known) else np.full(len(gram), -1)
-            if len(known):
-                context = np.where(known[context] == wanted, context, -1)
+            if not len(known):
+                break
+            context = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            context = np.where(known[context] == wanted, context, -1)
             found = self._child(order, context, gram & 255)
             _, share, back_off = self.levels[order]
             chance = np.where(context >= 0, back_off[context] * chance, chance)
