@@ -40,8 +40,12 @@ def check_batch_keys(batch: DataFrame, key: str = "guid") -> None:
 
 
 def keyed_upsert(target: DataFrame, batch: DataFrame, key: str = "guid",
-                 columns: Iterable[str] | None = None) -> DataFrame:
-    """The target after upserting ``batch`` by ``key`` (lazy; no key check)."""
+                 columns: Iterable[str] | None = None, version: str | None = None) -> DataFrame:
+    """The target after upserting ``batch`` by ``key`` (lazy; no key check).
+
+    With ``version``, a column that both sides hold, a batch row changes only
+    target rows whose version is NULL or not higher than its own.
+    """
     target_cols = list(columns) if columns is not None else target.columns
     batch_cols = set(batch.columns)
     types = {f.name: f.dataType for f in target.schema.fields}
@@ -50,6 +54,8 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, key: str = "guid",
     b = batch.select(*[F.col(c).alias(f"b_{c}") for c in batch.columns], F.lit(True).alias("_in_b"))
     joined = t.join(b, t[f"t_{key}"] == b[f"b_{key}"], "full_outer")
     in_b = F.coalesce(F.col("_in_b"), F.lit(False))
+    if version is not None:
+        in_b = in_b & F.coalesce(F.col(f"b_{version}") >= F.col(f"t_{version}"), F.lit(True))
     out = []
     for c in target_cols:
         dtype: T.DataType = types[c]
@@ -60,7 +66,7 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, key: str = "guid",
         elif c in batch_cols:
             out.append(F.col(f"b_{c}").cast(dtype).alias(c))
         else:
-            out.append(F.when(in_b, F.lit(None).cast(dtype)).otherwise(F.col(f"t_{c}")).alias(c))
+            out.append(F.col(f"t_{c}").alias(c))
     return joined.select(*out)
 
 
