@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,9 +14,11 @@ from workflux.sources.keyed_table import KeyedTable
 from workflux.sources.landing import TICKETS, successful_runs
 from workflux.sources.tables import read_table
 from workflux.streaming.feeds import ticket_snapshot_stream
-from workflux.streaming.snapshots import AppliedRuns, apply_runs, newest_per_key
+from workflux.streaming.snapshots import apply_runs, newest_per_key
 
-SMALL = T.StructType([T.StructField("guid", T.StringType()), T.StructField("title", T.StringType())])
+SMALL = T.StructType([T.StructField("guid", T.StringType()), T.StructField("title", T.StringType()),
+                      T.StructField("run_id", T.LongType())])
+SNAPSHOT = "run_id long, guid string, title string"
 
 
 def _rows(df):
@@ -29,36 +33,69 @@ def _same(a, b):
 def test_newest_per_key_takes_latest_run_and_keeps_null(spark):
     rows = [(1, "a", "a1"), (1, "b", "b1"), (3, "b", None), (3, "c", "c3"), (2, "a", "a2")]
     out = newest_per_key(spark.createDataFrame(rows, "run_id long, guid string, title string"))
-    assert _rows(out) == [("a", "a2"), ("b", None), ("c", "c3")]
-    assert out.columns == ["guid", "title"]
+    assert _rows(out.select("guid", "title")) == [("a", "a2"), ("b", None), ("c", "c3")]
 
 
-def test_apply_runs_resumes_without_reapplying(spark):
-    work = tempfile.mkdtemp(prefix="fold-", dir="/tmp")
-    batches = {1: [("a", "a1"), ("b", "b1")], 2: [("a", "a2")], 3: [("b", "b3"), ("c", "c3")]}
-    built = []
+def _small_feed(spark):
+    """A table, and a function that applies runs given as {run: [(guid, title)]}."""
+    table = KeyedTable(spark, os.path.join(tempfile.mkdtemp(prefix="runs-", dir="/tmp"), "t"), SMALL)
 
-    def build(rids):
-        built.extend(rids)
-        rows = [(rid, *row) for rid in rids for row in batches[rid]]
-        return spark.createDataFrame(rows, "run_id long, guid string, title string")
+    def apply(batches, *runs):
+        rows = [(run, *row) for run in batches for row in batches[run]]
+        landed = spark.createDataFrame(rows, SNAPSHOT)
+        return apply_runs(spark.createDataFrame([(r,) for r in runs], "run_id long"),
+                          lambda pending: landed.join(pending, "run_id", "left_semi"), table,
+                          lambda: spark.createDataFrame([("z", "old")], "guid string, title string"))
+    return table, apply
 
-    table = KeyedTable(spark, os.path.join(work, "t"), SMALL)
-    applied = AppliedRuns(spark, os.path.join(work, "t", "_applied_runs"))
 
-    def initial():
-        return spark.createDataFrame([("z", "old")], SMALL)
+BATCHES = {1: [("a", "a1"), ("b", "b1")], 2: [("a", "a2"), ("d", "d2")], 3: [("b", "b3"), ("a", None)]}
+APPLIED = {"a": None, "b": "b3", "d": "d2", "z": "old"}
 
-    def merge(target, batch):
-        return keyed_upsert(target, batch)
 
-    assert apply_runs(spark, [1, 2], build, table, applied, initial, merge, fold=1) == [1, 2]
-    assert table.current_version() == 2
-    assert apply_runs(spark, [2, 1, 3], build, table, applied, initial, merge) == [3]
-    assert built == [1, 2, 3]
-    assert apply_runs(spark, [1, 2, 3], build, table, applied, initial, merge) == []
-    assert table.current_version() == 3
-    assert _rows(table.read()) == [("a", "a2"), ("b", "b3"), ("c", "c3"), ("z", "old")]
+def test_runs_are_applied_once(spark):
+    table, apply = _small_feed(spark)
+    assert [apply(BATCHES, 1, 2), apply(BATCHES, 2, 1, 3), apply(BATCHES, 1, 2, 3)] == [2, 1, 0]
+    assert {r.guid: r.title for r in table.read().collect()} == APPLIED
+
+
+def test_late_run_leaves_newer_values(spark):
+    table, apply = _small_feed(spark)
+    apply(BATCHES, 1, 3)
+    apply(BATCHES, 2)
+    assert {r.guid: r.title for r in table.read().collect()} == APPLIED
+
+
+def test_stop_between_merge_and_note_changes_nothing(spark):
+    table, apply = _small_feed(spark)
+    apply(BATCHES, 1, 2, 3)
+    # As if the note of applied runs had not been written: the folder of a fresh table lacks it.
+    again = KeyedTable(spark, table.root + "-restarted", SMALL)
+    again.commit(table.read())
+    landed = spark.createDataFrame([(r, *row) for r in BATCHES for row in BATCHES[r]], SNAPSHOT)
+    runs = spark.createDataFrame([(1,), (2,), (3,)], "run_id long")
+    assert apply_runs(runs, lambda pending: landed.join(pending, "run_id", "left_semi"), again, table.read) == 3
+    assert {r.guid: r.title for r in again.read().collect()} == APPLIED
+
+
+def test_table_keeps_its_last_two_versions(spark):
+    table = KeyedTable(spark, os.path.join(tempfile.mkdtemp(prefix="versions-", dir="/tmp"), "t"), SMALL)
+    for i in range(4):
+        table.commit(spark.createDataFrame([("a", str(i), i)], SMALL))
+    assert sorted(os.listdir(table.root)) == ["v=000003", "v=000004"]
+    assert table.read().first().title == "3"
+
+
+def test_runs_added_to_a_rewritten_log_are_applied(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="rewritten-", dir="/tmp")
+    log = pq.read_table(os.path.join(folder, "refresh_runs.parquet"))
+    path = os.path.join(work, "runs.parquet")
+    pq.write_table(log.filter(pc.field("run_id") <= 3), path)
+    ticket_snapshot_stream(spark, folder, run_log=work + "/run[s].parquet", work=work + "/s")
+    pq.write_table(log, path)
+    got = ticket_snapshot_stream(spark, folder, run_log=work + "/run[s].parquet", work=work + "/s")
+    _same(got, ticket_snapshot_stream(spark, folder, work=work + "/whole"))
 
 
 def test_ticket_stream_equals_run_by_run_upserts(spark, data_dir):

@@ -131,7 +131,7 @@ def ticket_work_items(spark: SparkSession, inputs: TicketInputs, settings: FeedS
                        ["src_ord"] if keep_order else [], keep_order)
 
 
-def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, run_ids: list[int],
+def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, runs: DataFrame,
                               settings: FeedSettings = DEFAULTS, calendar: Calendar | None = None) -> DataFrame:
     """The ticket batches of several landing runs in one plan, as ``run_id`` plus the 19 columns.
 
@@ -139,7 +139,7 @@ def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, run_ids
     run), so each run's rows equal :func:`ticket_work_items` of that run.
     The landing is scanned once for all runs.
     """
-    rows = inputs.items.where(F.col("run_id").isin([int(r) for r in run_ids]))
+    rows = inputs.items.join(runs.select("run_id").distinct(), "run_id", "left_semi")
     return _work_items(spark, inputs, rows, settings, calendar, ["run_id"], False)
 
 

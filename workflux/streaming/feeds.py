@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
-from workflux.operators.upsert import check_batch_keys, keyed_upsert
 from workflux.operators.worktime import Calendar
 from workflux.plans.changelog import change_log_work_items
 from workflux.plans.loads import TARGET_SCHEMA
@@ -17,6 +15,10 @@ from workflux.settings import DEFAULTS, FeedSettings
 from workflux.sources.keyed_table import KeyedTable
 from workflux.sources.landing import FAMILIES, TICKETS
 from workflux.sources.tables import read_table
+from workflux.streaming.snapshots import RUN_IDS, snapshot_refresh
+
+# The work-item table with the run that each row came from.
+STREAMED_SCHEMA = T.StructType(TARGET_SCHEMA.fields + RUN_IDS.fields)
 
 
 def run_log_source(folder: str) -> str:
@@ -24,48 +26,36 @@ def run_log_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/refresh_run[s].parquet"
 
 
-def _staged_merge(spark: SparkSession, work: str):
-    def merge(target: DataFrame, batch: DataFrame) -> DataFrame:
-        path = f"{work}/staging/{uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(path)
-        staged = spark.read.schema(batch.schema).parquet(path)
-        check_batch_keys(staged)
-        return keyed_upsert(target, staged, columns=TARGET_COLUMNS)
-    return merge
-
-
 def ticket_snapshot_stream(spark: SparkSession, folder: str, run_log: str | None = None, work: str | None = None,
                            settings: FeedSettings = DEFAULTS, files_per_trigger: int | None = None) -> DataFrame:
     """Apply every successful ticket landing, in run order, to the work-item table."""
-    from workflux.streaming.snapshots import snapshot_refresh
     work = work or new_run_folder(spark, "ticket-stream")
     inputs = TicketInputs.read(spark, folder)
     calendar = Calendar(spark, inputs.overrides)
-    table = KeyedTable(spark, f"{work}/work_items", TARGET_SCHEMA)
+    table = KeyedTable(spark, f"{work}/work_items", STREAMED_SCHEMA)
 
-    def build(run_ids: list[int]) -> DataFrame:
-        batch = ticket_work_items_of_runs(spark, inputs, run_ids, settings, calendar=calendar)
+    def build(runs: DataFrame) -> DataFrame:
+        batch = ticket_work_items_of_runs(spark, inputs, runs, settings, calendar=calendar)
         return batch.where(F.col("guid").isNotNull()).select("run_id", *TARGET_COLUMNS)
 
     snapshot_refresh(spark, run_log or run_log_source(folder), TICKETS, build, table, f"{work}/_checkpoint",
-                     lambda: read_table(spark, folder, "work_items"), _staged_merge(spark, work),
-                     files_per_trigger)
-    return table.read()
+                     lambda: read_table(spark, folder, "work_items"), files_per_trigger)
+    return table.read().select(*TARGET_COLUMNS)
 
 
 def change_log_snapshot_stream(spark: SparkSession, folder: str, run_log: str | None = None,
                                work: str | None = None, settings: FeedSettings = DEFAULTS) -> DataFrame:
     """Apply each successful change-log sheet snapshot to the work-item table."""
-    from workflux.streaming.snapshots import snapshot_refresh
     work = work or new_run_folder(spark, "change-log-stream")
-    table = KeyedTable(spark, f"{work}/work_items", TARGET_SCHEMA)
+    table = KeyedTable(spark, f"{work}/work_items", STREAMED_SCHEMA)
     grid = read_table(spark, folder, "family_change_grid")
 
-    def build(run_ids: list[int]) -> DataFrame:
+    def build(runs: DataFrame) -> DataFrame:
         # The grid holds only the newest sheet, so every run's batch is that sheet.
-        return change_log_work_items(grid, settings).withColumn("run_id", F.lit(max(run_ids)).cast("bigint"))
+        newest = runs.agg(F.max("run_id")).first()[0]
+        return change_log_work_items(grid, settings).withColumn("run_id", F.lit(newest).cast("bigint"))
 
     snapshot_refresh(spark, run_log or run_log_source(folder), FAMILIES, build, table, f"{work}/_checkpoint",
-                     lambda: read_table(spark, folder, "work_items"), _staged_merge(spark, work))
+                     lambda: read_table(spark, folder, "work_items"))
     return table.read().select("guid", "title", "created", "closing_date", "status", "responsible", "comment",
                                "discipline_group")

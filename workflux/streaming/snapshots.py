@@ -3,123 +3,80 @@
 The stream source is the refresh run log: a run's record is written when the
 run has finished, so a record marks a complete snapshot (a run still landing
 has no record yet, and a failed run's record says so). Each micro-batch
-takes the successful runs of its feed, in run_id order, turns each whole
-snapshot into a batch and upserts it into the keyed table.
-
-Progress lives in two places: the stream checkpoint (which run-log files
-were consumed) and the keyed table itself, whose every committed version
-records the run it applied. A micro-batch replayed after a crash skips runs
-the table already holds, so nothing is applied twice and nothing is skipped.
-The keyed table is the only state; no watermark is needed.
-
-Runs that are ready together are folded before the merge: their batches
-are built in one plan (one scan of the landing, every rule applied per
-run), and per key the row of the newest run that holds the key is kept. Applying those runs one by one would leave exactly that row, since
-a run's batch carries every column, but folding rewrites the keyed table
-once per group instead of once per run. A group is committed as one
-version, so each run in it is applied whole or not at all.
+takes the successful runs of its feed that are not applied yet, turns their
+snapshots into one batch and merges it into the keyed table.
+
+Each row of the table carries the run it came from, and a run never changes
+rows of a later run. Applying a run late or twice therefore gives the same
+table, so a stop between the merge and the note that its runs are applied
+does no harm.
+
+A file stream reads each file once, but a run log may also be rewritten in
+place. After the stream, the log is read once more as a whole, and the runs
+that the stream has not seen are applied in the same way.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
+from workflux.operators.dedupe import keep_first_per_key
+from workflux.operators.upsert import check_batch_keys, keyed_upsert
 from workflux.schemas import REFRESH_RUNS
 from workflux.sources.keyed_table import KeyedTable
+from workflux.sources.landing import successful_runs
 
+RUN_IDS = T.StructType([T.StructField("run_id", T.LongType())])
 
-class AppliedRuns:
-    """Run ids already merged into a keyed table, one marker file per run."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+BatchBuilder = Callable[[DataFrame], DataFrame]
 
-    def ids(self) -> set[int]:
-        fs, root, _ = self._fs()
-        if not fs.exists(root):
-            return set()
-        return {int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(root)
-                if s.getPath().getName().startswith("run=")}
 
-    def mark(self, run_id: int, version: int) -> None:
-        fs, root, jvm = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(root, f"run={run_id}"), True)
-        out.write(bytearray(str(version).encode()))
-        out.close()
+def newest_per_key(batches: DataFrame, key: str = "guid") -> DataFrame:
+    """Keep, per key, the row of the highest ``run_id``."""
+    return keep_first_per_key(batches, key, F.desc("run_id"))
 
 
-BatchBuilder = Callable[[list[int]], DataFrame]
-Merger = Callable[[DataFrame, DataFrame], DataFrame]
+def apply_runs(runs: DataFrame, build: BatchBuilder, table: KeyedTable, initial: Callable[[], DataFrame]) -> int:
+    """Merge those of ``runs`` that are not applied yet into ``table``; returns their number.
 
-
-def newest_per_key(batches: DataFrame, key: str = "guid", run: str = "run_id") -> DataFrame:
-    """Keep, per key, the row of the highest ``run``; drops the ``run`` column.
-
-    Each run holds a key at most once, so a key's group has at most one row
-    per run: no group can grow with the data.
+    ``build`` turns a frame of run ids into their batches, with a ``run_id``
+    column. ``initial`` gives the rows that the table starts from.
     """
-    cols = [c for c in batches.columns if c != run]
-    newest = batches.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(run)).alias("_row"))
-    return newest.select("_row.*")
-
-
-def apply_runs(spark: SparkSession, run_ids: list[int], build: BatchBuilder, table: KeyedTable,
-               applied: AppliedRuns, initial: Callable[[], DataFrame], merge: Merger,
-               fold: int = 8) -> list[int]:
-    """Apply runs in ascending order, skipping those already applied; returns the applied ones.
-
-    ``build`` turns a list of run ids into one DataFrame of their batches with
-    a ``run_id`` column. Up to ``fold`` consecutive runs share one merge and
-    one committed version.
-    """
-    done = applied.ids()
-    pending = [rid for rid in sorted(set(run_ids)) if rid not in done]
-    step = max(1, fold)
-    for start in range(0, len(pending), step):
-        group = pending[start:start + step]
-        target = table.read() if table.current_version() is not None else initial()
-        built = build(group)
-        batch = built.drop("run_id") if len(group) == 1 else newest_per_key(built, table.key)
-        version = table.commit(merge(target, batch))
-        for rid in group:
-            applied.mark(rid, version)
-    return pending
-
-
-def run_log_stream(spark: SparkSession, run_log_path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The run log as a stream of records, read with its declared schema."""
+    spark = table.spark
+    applied = KeyedTable(spark, f"{table.root}/applied_runs", RUN_IDS, "run_id")
+    work = f"{table.root}/merges/{uuid.uuid4().hex[:12]}"
+    # The log may change meanwhile, so the runs of this merge are written down first.
+    runs.select("run_id").distinct().join(applied.read(), "run_id", "left_anti").write.parquet(f"{work}/runs")
+    pending = spark.read.schema(RUN_IDS).parquet(f"{work}/runs")
+    count = pending.count()
+    if count:
+        batch = newest_per_key(build(pending), table.key)
+        batch.write.parquet(f"{work}/batch")
+        batch = spark.read.schema(batch.schema).parquet(f"{work}/batch")
+        check_batch_keys(batch, table.key)
+        if table.current_version() is None:
+            target = initial().withColumn("run_id", F.lit(None).cast("bigint"))
+        else:
+            target = table.read()
+        table.commit(keyed_upsert(target, batch, table.key, table.schema.names, version="run_id"))
+        applied.commit(applied.read().union(pending))
+    return count
+
+
+def snapshot_refresh(spark: SparkSession, run_log_path: str, feed: str, build: BatchBuilder, table: KeyedTable,
+                     checkpoint: str, initial: Callable[[], DataFrame], files_per_trigger: int | None = None) -> None:
+    """Apply every successful run of ``feed`` in the run log that is not applied yet."""
     reader = spark.readStream.schema(REFRESH_RUNS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(run_log_path)
-
-
-def snapshot_refresh(spark: SparkSession, run_log_path: str, feed: str, build: BatchBuilder,
-                     table: KeyedTable, checkpoint: str, initial: Callable[[], DataFrame], merge: Merger,
-                     files_per_trigger: int | None = None, timeout_s: float | None = None,
-                     fold: int = 8) -> None:
-    """Run the refresh stream until every available run-log record is processed."""
-    applied = AppliedRuns(spark, f"{table.root}/_applied_runs")
 
     def each_batch(records: DataFrame, _epoch: int) -> None:
-        ready = (records.where((F.col("feed") == feed) & (F.col("status") == "success"))
-                 .select("run_id").distinct().collect())
-        apply_runs(spark, [r["run_id"] for r in ready], build, table, applied, initial, merge, fold)
-
-    query = (run_log_stream(spark, run_log_path, files_per_trigger).writeStream
-             .foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"snapshot refresh failed: {query.exception()}")
+        apply_runs(successful_runs(records, feed), build, table, initial)
+
+    (reader.parquet(run_log_path).writeStream.foreachBatch(each_batch)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    apply_runs(successful_runs(spark.read.schema(REFRESH_RUNS).parquet(run_log_path), feed), build, table, initial)
