@@ -2,8 +2,12 @@ import os
 
 import pandas as pd
 
-from workflux.plans.history import reopened_tickets, ticket_status_transitions
-from workflux.settings import FINISHED_STATUSES
+from workflux.plans.change_log_steps import change_log_monthly_by_section
+from workflux.plans.history import (assignee_weekly_workload, late_ticket_arrivals, reopened_tickets,
+                                    ticket_status_transitions)
+from workflux.plans.reports import turnaround_over_target_by_priority
+from workflux.plans.tickets import read_ticket_work_items
+from workflux.settings import FINISHED_STATUSES, UNASSIGNED_STATUSES
 
 
 def _brute_transitions(folder):
@@ -33,3 +37,69 @@ def test_transitions_and_reopened_match_brute_force(spark, data_dir):
     assert got == expected
     reopened = {tuple(r) for r in reopened_tickets(spark, folder).collect()}
     assert reopened == {t for t in expected if t[3] in FINISHED_STATUSES and t[4] not in FINISHED_STATUSES}
+
+
+def test_late_arrivals_match_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    items = pd.read_parquet(os.path.join(folder, "ticket_items.parquet"))
+    runs = pd.read_parquet(os.path.join(folder, "refresh_runs.parquet"))
+    runs = runs[(runs.feed == "tickets") & (runs.status == "success")]
+    items = items[items.run_id.isin(runs.run_id) & items.GUID.notna()]
+    firsts = items.sort_values(["run_id", "page_no", "page_pos", "item_ord"]).groupby("GUID").head(1)
+    expected = set()
+    for r in firsts.itertuples():
+        created = pd.to_datetime(r.Created, utc=True, errors="coerce")
+        due = runs[runs.started_at >= created].run_id.min() if pd.notna(created) else None
+        if due is not None and r.run_id > due:
+            expected.add((r.GUID, int(due), r.run_id))
+    got = late_ticket_arrivals(spark, folder).select("guid", "expected_run", "first_run").collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 0
+
+
+def test_weekly_workload_matches_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = pd.read_parquet(os.path.join(folder, "ticket_versions.parquet"))
+    rows = rows[rows.GUID.notna()].sort_values(["modified_at", "version_ord"])
+    monday = lambda t: (t - pd.Timedelta(days=t.weekday())).normalize()
+    opened, new = {}, {}
+    last = monday(rows.modified_at.max())
+    for key, group in rows.groupby("GUID"):
+        before, versions = set(), list(group.itertuples())
+        for v, after in zip(versions, versions[1:] + [None]):
+            results = v.responsibleId["results"] if v.responsibleId is not None else None
+            ids = set() if results is None or v.Status in UNASSIGNED_STATUSES else {int(i) for i in results if i == i and i is not None}
+            week = monday(v.modified_at)
+            for i in ids - before:
+                new.setdefault((week.date(), i), set()).add(key)
+            end = last if after is None else monday(after.modified_at) - pd.Timedelta(days=7)
+            while week <= end and v.Status not in FINISHED_STATUSES:
+                for i in ids:
+                    opened.setdefault((week.date(), i), set()).add(key)
+                week += pd.Timedelta(days=7)
+            before = ids
+    expected = {(*k, len(opened.get(k, ())), len(new.get(k, ()))) for k in opened.keys() | new.keys()}
+    got = assignee_weekly_workload(spark, folder).drop("assignee").collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 0
+
+
+def test_turnaround_over_target_matches_recount(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    targets = {r.priority: r.target_days for r in pd.read_parquet(os.path.join(folder, "priority_targets.parquet")).itertuples()}
+    expected = {}
+    for r in read_ticket_work_items(spark, folder).select("closing_date", "priority", "work_days_duration").collect():
+        if r.closing_date and r.work_days_duration is not None and r.priority in targets:
+            counts = expected.setdefault((r.closing_date.strftime("%Y-%m"), r.priority), [0, 0])
+            counts[0] += 1
+            counts[1] += r.work_days_duration > targets[r.priority]
+    got = turnaround_over_target_by_priority(spark, folder).collect()
+    assert {(r.month.strftime("%Y-%m"), r.priority): [r.closed_tickets, r.over_target] for r in got} == expected
+
+
+def test_change_log_months_count_every_discipline(spark, tmp_path):
+    # A made-up sheet: one change noted under two disciplines, and one later change.
+    cells = [["", "Семейство", "Раздел", "Описание изменения", "Ответственный"],
+             ["05.06.2024", "door", "АР", "wider", "Ann Lee"], ["05.06.2024", "door", "КР", "wider", "Ann Lee"],
+             ["07.07.2024", "pump", "АР", "new", "Ann Lee"]]
+    spark.createDataFrame(list(enumerate(cells)), "row_no long, cells array<string>").write.parquet(f"{tmp_path}/family_change_grid.parquet")
+    got = change_log_monthly_by_section(spark, str(tmp_path)).collect()
+    assert sum(r.changes for r in got) == 3 and sum(r.families for r in got if r.month.month == 7) == 1

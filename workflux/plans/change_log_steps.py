@@ -155,3 +155,10 @@ def family_changes_by_assignee(spark: SparkSession, folder: str) -> DataFrame:
     return (batch.groupBy("responsible", month_start("closing_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.countDistinct("short_description").alias("families")))
+
+
+def change_log_monthly_by_section(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes and distinct families per discipline group and month; a change counts for each discipline it names."""
+    rows = change_log_stages(read_table(spark, folder, "family_change_grid")).before_key_dedupe
+    return (rows.groupBy("discipline_group", month_start("closing_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct("short_description").alias("families")))

@@ -45,6 +45,16 @@ def monthly_turnaround_by_group(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("tickets"), F.avg("work_days_duration").alias("mean_days")))
 
 
+def turnaround_over_target_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed tickets, and those that took longer than the target of their priority, per month of closing."""
+    closed = _tickets(spark, folder).where(F.col("closing_date").isNotNull()
+                                           & F.col("work_days_duration").isNotNull())
+    late = (F.col("work_days_duration") > F.col("target_days")).cast("bigint")
+    return (closed.join(read_table(spark, folder, "priority_targets").distinct(), "priority")
+            .groupBy(month_start("closing_date").alias("month"), "priority", "target_days")
+            .agg(F.count(F.lit(1)).alias("closed_tickets"), F.coalesce(F.sum(late), F.lit(0)).alias("over_target")))
+
+
 def turnaround_quantiles_by_group(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of turnaround per discipline group."""
     rows = _tickets(spark, folder).where(F.col("work_days_duration").isNotNull())

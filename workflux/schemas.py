@@ -36,6 +36,21 @@ TICKET_ITEMS = T.StructType([
     *TICKET_FIELDS.fields,
 ])
 
+# Every edit of a ticket: one row per version.
+TICKET_VERSIONS = T.StructType([
+    T.StructField("version_ord", T.LongType()),
+    T.StructField("GUID", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("Status", T.StringType()),
+    T.StructField("responsibleId", ID_LIST),
+])
+
+# Working days in which tickets of a priority should be closed.
+PRIORITY_TARGETS = T.StructType([
+    T.StructField("priority", T.StringType()),
+    T.StructField("target_days", T.DoubleType()),
+])
+
 SITE_USERS = T.StructType([
     T.StructField("Id", T.LongType()),
     T.StructField("Title", T.StringType()),

@@ -15,6 +15,8 @@ DECLARED: dict[str, T.StructType] = {
     "family_change_grid": schemas.SHEET_GRID,
     "calendar_overrides": schemas.CALENDAR_OVERRIDES,
     "refresh_runs": schemas.REFRESH_RUNS,
+    "ticket_versions": schemas.TICKET_VERSIONS,
+    "priority_targets": schemas.PRIORITY_TARGETS,
     "work_items": T.StructType([schemas.WORK_ITEMS["guid"]]
                                + [f for f in schemas.WORK_ITEMS.fields if f.name != "guid"]),
 }
