@@ -199,8 +199,11 @@ class Trees:
 
 def train(pages: DataFrame, source: str = "html", seed: int = 3) -> Trees:
     """Fit the trees. SAMPLE pages, picked by a hash of their source, lend their paragraphs."""
-    picked = pages.where(F.length(source) > 0).select(source).orderBy(F.xxhash64(source)).limit(SAMPLE)
-    paragraphs = [" ".join(html.unescape(x).split()) for r in picked.collect() for x in re.findall(r"<(?:p|h1|li|td|div)\b[^>]*>([^<]{2,2000})", r[0])]
+    hashed = pages.where(F.length(source) > 0).select(F.col(source).alias("html"), F.xxhash64(source).alias("hash"))
+    # Only hashes are ranked, so that each partition sends the driver numbers instead of its own sample of pages.
+    lowest = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE).collect()]
+    picked = hashed.where(F.col("hash").isin(lowest)).groupBy("hash").agg(F.any_value("html").alias("html"))
+    paragraphs = [" ".join(html.unescape(x).split()) for r in picked.collect() for x in re.findall(r"<(?:p|h1|li|td|div)\b[^>]*>([^<]{2,2000})", r.html)]
     rng, rows = random.Random(seed), []
     for _ in range(LAID_OUT):
         page = Page(laid_out_page(rng, sorted(set(paragraphs)) or ["a few words"]))
