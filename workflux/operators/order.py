@@ -49,6 +49,6 @@ def number_by_file_position(df: DataFrame, out: str = "src_ord") -> DataFrame:
              .withColumn("_off", F.coalesce(
                  F.sum("_n").over(Window.orderBy("_file").rowsBetween(*_BEFORE)), F.lit(0)))
              .select("_file", "_off"))
-    return (located.join(F.broadcast(files), "_file")
+    return (located.join(files, "_file")
             .withColumn(out, (F.col("_off") + F.col("_row") + 1).cast("bigint"))
             .drop("_file", "_row", "_off"))
