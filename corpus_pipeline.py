@@ -22,10 +22,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest id."""
-    first = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    return kept.withColumn("copy", F.xxhash64("text")).dropDuplicates(["doc_id", "copy"]).select(docs.columns)
+    """One document of each class of near duplicates: the one with the smallest id.
+
+    Documents are told apart by id and text together. One without an id stays if its class has no document with an id.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    classes = near_duplicates.near_duplicate_classes(keyed, "row_key").select("row_key", "class_id").distinct()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(classes, "row_key").groupBy("class_id").agg(F.min_by("row_key", place).alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
