@@ -4,6 +4,7 @@ import re
 import numpy as np
 
 from workflux.llm.repetition import covered, repeated_lengths, repetition_rules
+from workflux.llm.texts import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -29,6 +30,15 @@ def test_lengths_match_all_pairs():
         assert list(repeated_lengths(words, row)) == [x for d in docs for x in _lengths(d)]
 
 
+def test_windows_of_similar_hashes_are_told_apart():
+    words = np.random.default_rng(4).integers(0, 2**62, 20_000).astype(np.uint64)
+    words = words[np.argsort(mix(words))]
+    twins = np.flatnonzero(np.diff(mix(words) >> np.uint64(42)) == 0)[[0, 10, 20]]
+    text = np.concatenate([words[twins], words[:1] + np.uint64(1), words[twins + 1]])
+    assert len(set(text.tolist())) == 7
+    assert not repeated_lengths(text, np.zeros(7, np.int64)).any()
+
+
 def test_measures(spark):
     rng = random.Random(3)
     plain = " ".join(f"word{rng.randrange(10**6)}" for _ in range(200))

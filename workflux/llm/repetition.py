@@ -35,10 +35,10 @@ def repeated_lengths(words: np.ndarray, row: np.ndarray) -> np.ndarray:
     if n < WINDOW + 1:
         return longest
     own = mix(words + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    padded = np.append(own, np.zeros(WINDOW - 1, np.uint64))
-    start = padded[:n] >> np.uint64(42)
-    for i in range(1, WINDOW):  # 22 bits of the first word, then 21 of each other, so that windows sort word by word
-        start = start << np.uint64(21) | padded[i : n + i] >> np.uint64(43)
+    word = np.append(np.unique(own, return_inverse=True)[1] + 1, np.zeros(WINDOW - 1, np.int64))
+    start = word[:n]
+    for i in range(1, WINDOW):  # ranks instead of hashes, so that only equal windows get equal numbers
+        start = np.unique(start, return_inverse=True)[1] * (n + 1) + word[i : n + i]
     order = np.argsort(start)
     rank = _ranks(start[order], order, np.zeros(n, np.int64))
     levels, width = [rank], WINDOW
