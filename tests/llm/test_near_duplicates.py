@@ -38,5 +38,16 @@ def test_classes_match_all_pairs(spark):
     assert all(n == sum(r.class_id == c for r in got) for c, n in sizes.items())
 
 
+def test_copies_with_different_repeated_lines(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(20):  # made-up documents: pairs with the same text around a line that each repeats
+        text = " ".join(f"w{rng.randrange(10**6)}" for _ in range(160))
+        rows += [(2 * i + j, text + f" {i}a{j} {i}b{j} {i}c{j} {i}d{j} {i}e{j} {i}f{j} {i}g{j}" * 200) for j in (0, 1)]
+    assert all(_class == i // 2 * 2 for i, _class in _classes(rows))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id) for r in got) == _classes(rows)
+
+
 def test_no_rows(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0

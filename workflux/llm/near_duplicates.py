@@ -4,7 +4,8 @@ Each distinct shingle of SHINGLE words sends arrivals of a Poisson process, whos
 registers of the signature. A register keeps its earliest arrival. A shingle stops as soon as its next arrival is later
 than all registers, so a document costs about as many arrivals as it has shingles and registers together. Two signatures
 agree in a register with the probability Jaccard similarity of the weighted shingle sets, which for equal weights is the
-plain Jaccard similarity.
+plain Jaccard similarity. A text that repeats shingles gets a second signature with equal weights, so that texts with
+similar sets meet whatever they repeat; for other texts both are the same.
 
 Documents that agree in all registers of a band become candidates, and the exact shingle sets decide. Equal texts are one
 vertex from the start. In each band's bucket all texts are first held against one of them, and the links found are drawn
@@ -81,15 +82,27 @@ def signatures(value: np.ndarray, row: np.ndarray, weight: np.ndarray, rows: int
     return winner.reshape(rows, registers)
 
 
+def _bands(table: np.ndarray) -> np.ndarray:
+    """A hash of each band of the signatures, by rows."""
+    table = table.reshape(len(table), BANDS, ROWS)
+    band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64) + np.uint64(1), (len(table), BANDS)) * _GOLD
+    for i in range(ROWS):
+        band = mix(band * np.uint64(0xD6E8FEB86659FD93) + table[:, :, i])
+    return band
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, bounds in blocks(batches):
         value, row, count = shingles(data, bounds)
         rows, size = batch.num_rows, np.bincount(row, minlength=batch.num_rows)
-        table = signatures(value, row, 1 + np.log(count), rows).reshape(rows, BANDS, ROWS)
-        band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64) + np.uint64(1), (rows, BANDS)) * _GOLD
-        for i in range(ROWS):
-            band = mix(band * np.uint64(0xD6E8FEB86659FD93) + table[:, :, i])
-        bands = pa.FixedSizeListArray.from_arrays(pa.array(band.astype(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+        band = np.tile(_bands(signatures(value, row, 1 + np.log(count), rows)), 2)
+        repeats = np.bincount(row, count > 1, rows) > 0
+        own = repeats[row]
+        band[repeats, BANDS:] = _bands(signatures(value[own], (np.cumsum(repeats) - 1)[row[own]], np.ones(own.sum()), repeats.sum()))
+        new = np.ones(band.shape, bool)
+        new[:, BANDS:] = band[:, BANDS:] != band[:, :BANDS]
+        ends = np.append(0, np.cumsum(new.sum(axis=1)))
+        bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(band[new].astype(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array(size), bands], names=["id", "key", "size", "bands"])
 
 
