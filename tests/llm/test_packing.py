@@ -46,5 +46,18 @@ def test_neighbours_share_windows():
     assert np.mean(topic[order][1:] == topic[order][:-1]) > 0.6
 
 
+def test_all_terms_of_a_seed_count():
+    seed, friend = np.arange(80), np.arange(20, 80)
+    others = [np.append(i, 1000 + 59 * i + np.arange(59)) for i in range(20)]  # each has one of the seed's rarest terms
+    docs = [seed, *others, friend, friend[:30]]
+    order = packing.retrieval_order(np.concatenate(docs), np.array([len(d) for d in docs]), 10_000)
+    assert list(order[:2]) == [0, 21] and sorted(order) == list(range(23))
+
+
+def test_new_seed_when_neighbours_run_out():
+    docs = np.array([[1, 2], [3, 4], [5, 6], [3, 4], [1, 2], [5, 6]])
+    assert list(packing.retrieval_order(docs.ravel(), np.full(6, 2), 100)) == [0, 4, 1, 3, 2, 5]
+
+
 def test_no_rows(spark, vocabulary):
     assert packing.packed_sequences(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0

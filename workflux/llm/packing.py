@@ -2,7 +2,8 @@
 
 Tasks tokenize the documents and deal them out to shards of bounded size. Each shard builds a BM25 index over its token
 ids. A seed document is followed by its best unused neighbours until they fill a window; the document that crosses the
-window's end goes on in the next one and is its seed. So only the last window of a shard has padding.
+window's end goes on in the next one and is its seed. If the neighbours run out before, the next unused document is a new
+seed. So only the last window of a shard has padding.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from workflux.llm.texts import blocks, word_hashes, word_spans
 SHARD = 8 << 20
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
-#: Rare tokens of a seed that make its query; BM25's saturation and length weight.
-QUERY, K1, B = 16, 1.2, 0.75
+#: BM25's saturation and length weight.
+K1, B = 1.2, 0.75
+#: Neighbours that are sorted at a time.
+SORTED = 256
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -96,15 +99,43 @@ def retrieval_order(ids: np.ndarray, size: np.ndarray, window: int) -> np.ndarra
     rarity = np.log1p((docs - holds + 0.5) / (holds + 0.5))
     term = np.repeat(np.arange(len(begin)), holds)
     weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * size[doc] / max(1.0, size.mean())))
-    # The terms of each document from its weightiest on; those that no other document has find nothing.
-    useful = np.flatnonzero(holds[term] > 1)
-    useful = useful[np.lexsort((-weight[useful], doc[useful]))]
+    # The terms of each document, without those that only it has or that all have, such as the end of a text.
+    useful = np.flatnonzero((holds[term] > 1) & (holds[term] < docs))
+    useful = useful[np.argsort(doc[useful], kind="stable")]
     of = np.searchsorted(doc[useful], np.arange(docs + 1))
-    order, free, filled, following, seed = [], np.ones(docs, bool), 0, 0, None
+    # Terms of an eighth of the documents or more have a full row of weights, which is faster to add up than a list.
+    often = np.flatnonzero((holds < docs) & (holds * 8 >= docs) & (holds > 1))
+    slot = np.full(len(begin), -1)
+    slot[often] = np.arange(len(often))
+    table, own = np.zeros((len(often), docs), np.float32), slot[term] >= 0
+    table[slot[term[own]], doc[own]] = weight[own]
+    order, free, filled, following = [], np.ones(docs, bool), 0, 0
+
+    def neighbours(seed: int) -> Iterator[int]:
+        """The unused documents that share any term with the seed, from the best on."""
+        terms = term[useful[of[seed] : of[seed + 1]]]
+        row, rare = slot[terms][slot[terms] >= 0], terms[slot[terms] < 0]
+        at = np.arange(holds[rare].sum()) + np.repeat(begin[rare] - np.cumsum(holds[rare]) + holds[rare], holds[rare])
+        if len(row):
+            asked = np.zeros(len(often), np.float32)
+            asked[row] = 1
+            found, score = np.arange(docs), asked @ table + np.bincount(doc[at], weight[at], docs)
+        else:
+            found, back = np.unique(doc[at], return_inverse=True)
+            score = np.bincount(back, weight[at], len(found))
+        left = free[found] & (score > 0)
+        found, score = found[left], score[left]
+        while len(found):
+            part = np.argpartition(-score, min(SORTED, len(found)) - 1)
+            top, rest = part[:SORTED], part[SORTED:]
+            yield from found[top[np.lexsort((found[top], -score[top]))]].tolist()
+            found, score = found[rest], score[rest]
+
     near: Iterator[int] = iter(())
     while len(order) < docs:
         chosen = next((d for d in near if free[d]), None)
-        if chosen is None:
+        alone = chosen is None
+        if alone:
             while not free[following]:
                 following += 1
             chosen = following
@@ -112,14 +143,8 @@ def retrieval_order(ids: np.ndarray, size: np.ndarray, window: int) -> np.ndarra
         order.append(chosen)
         crossed = filled // window != (filled + size[chosen]) // window
         filled += size[chosen]
-        if crossed or seed is None:
-            seed = chosen
-            score = np.zeros(docs)
-            for t in term[useful[of[seed] : min(of[seed] + QUERY, of[seed + 1])]]:
-                posting = slice(begin[t], begin[t] + holds[t])
-                score[doc[posting]] += weight[posting]
-            score *= free
-            near = iter(np.argsort(-score, kind="stable")[: np.count_nonzero(score)].tolist())
+        if crossed or alone:
+            near = neighbours(chosen)
     return np.array(order, np.int64)
 
 
