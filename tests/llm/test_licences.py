@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from workflux.llm.licences import SIGNS, known_texts, licence_notices
 
@@ -17,5 +18,15 @@ def test_notices_and_whole_texts(spark):
     ]
 
 
+def test_whole_licences_in_any_wrapping(spark):
+    long = [(k, t) for k, t in known_texts() if len(t) > 600]
+    assert {k for k, _ in long} == {"MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"}
+    docs = [(k, f"Copyright (c) 2001 Somebody\n\n{t}") for k, t in long]
+    docs += [(k, "Copyright Somebody\n" + "\n".join(textwrap.fill(x, width) for x in t.split("\n"))) for k, t in long if len(t) < 3000 for width in range(60, 90, 3)]
+    table = spark.createDataFrame([(i, *d) for i, d in enumerate(docs)], "doc_id long, name string, text string")
+    got = licence_notices(table).where("unit = 'text'").collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, k) for i, (k, _) in enumerate(docs)]
+
+
 def test_known_texts_show_a_sign():
     assert all(re.search(SIGNS, text) for _, text in known_texts())
