@@ -26,18 +26,27 @@ def text_metadata(text: Column) -> dict[str, Column]:
     return {"length": F.log2(size + 1.0) / 31, "foreign": F.when(size > 0, (size - F.char_length(text)) / size).otherwise(0.0)}
 
 
-def _search(rows: DataFrame, key: str, bits: int, state: DataFrame) -> DataFrame:
-    """For each node in `state` (node, goal): the key with which its running size passes `goal`, the size before it, and
-    its own. Keys are numbers of `bits` bits from 0 on."""
-    spark, found = rows.sparkSession, state.withColumns({"prefix": F.lit(0).cast("long"), "before": F.lit(0).cast("long"), "own": F.lit(0).cast("long")})
+def _by_node(values: dict[int, int]) -> Column:
+    """The value that belongs to the tree node of a row; null for a node without one."""
+    listed = (f"{values[n]}L" if n in values else "null" for n in range(max(values) + 1))
+    return F.get(F.expr(f"array({', '.join(listed)})"), F.col("node"))
+
+
+def _search(rows: DataFrame, key: str, bits: int, goals: dict[int, int]) -> dict[int, tuple[int, int, int]]:
+    """For each node in `goals`: the key with which its running size passes the goal, the size before it, and its own.
+
+    Keys are numbers of `bits` bits from 0 on. What a pass knows of the few nodes goes into its plan as numbers, so rows
+    are never dealt by node: a node may hold all of them.
+    """
+    found = {n: (0, 0, 0) for n in goals}
     for shift in range(bits - STEP, -1, -STEP):
-        part = F.shiftrightunsigned(key, shift)
-        inside = rows.join(found, "node").where(F.lit(True) if shift == bits - STEP else F.shiftrightunsigned(key, shift + STEP) == F.col("prefix"))
-        sums = inside.groupBy("node", "goal", "before", part.alias("next")).agg(F.sum("size").alias("size"))
+        part, prefix = F.shiftrightunsigned(key, shift), _by_node({n: f[0] for n, f in found.items()})
+        inside = rows.where(prefix.isNotNull() if shift == bits - STEP else F.shiftrightunsigned(key, shift + STEP) == prefix)
+        sums = inside.groupBy("node", part.alias("next")).agg(F.sum("size").alias("size"))
         running = F.sum("size").over(Window.partitionBy("node").orderBy(F.col("next").bitwiseAND((1 << STEP) - 1)))
-        passed = sums.withColumn("upto", F.col("before") + running).where("upto > goal")
-        least = passed.groupBy("node", "goal").agg(F.min_by(F.struct("next", F.col("upto") - F.col("size"), "size"), "upto").alias("x")).select("node", "goal", "x.*")
-        found = spark.createDataFrame(least.collect(), "node int, goal long, prefix long, before long, own long")
+        passed = sums.withColumn("upto", _by_node({n: f[1] for n, f in found.items()}) + running).where(F.col("upto") > _by_node(goals))
+        least = passed.groupBy("node").agg(F.min_by(F.struct("next", F.col("upto") - F.col("size"), "size"), "upto").alias("x"))
+        found = {r["node"]: tuple(r["x"]) for r in least.collect()}
     return found
 
 
@@ -50,7 +59,7 @@ def kd_tree_shards(docs: DataFrame, shards: int, dimensions: dict[str, Column] |
     Other columns are ignored.
     """
     checkpoint_ready(docs.sparkSession)
-    spark, body = docs.sparkSession, F.coalesce(docs[text], F.lit(""))
+    body = F.coalesce(docs[text], F.lit(""))
     dimensions = text_metadata(body) if dimensions is None else dimensions
     place = lambda x: F.shiftleft((F.least(F.greatest(F.coalesce(x, F.lit(0.0)), F.lit(0.0)), F.lit(1.0)) * (2**31 - 1)).cast("long"), 32)
     same = F.xxhash64(body)
@@ -67,21 +76,18 @@ def kd_tree_shards(docs: DataFrame, shards: int, dimensions: dict[str, Column] |
         nodes = {r["node"]: r for r in nodes if leaves[r["node"]] > 1}
         if not nodes:
             break
-        axis = [(n, max(range(len(keys)), key=r["spans"].__getitem__)) for n, r in nodes.items()]
-        cutting = rows.join(spark.createDataFrame(axis, "node int, axis int"), "node", "left")
-        cutting = cutting.withColumn("key", F.array(*keys)[F.coalesce("axis", F.lit(0))])
+        axis = _by_node({n: max(range(len(keys)), key=r["spans"].__getitem__) for n, r in nodes.items()})
+        cutting = rows.withColumn("key", F.get(F.array(*keys), axis.cast("int")))
         goals = {n: r["size"] * (leaves[n] // 2) // leaves[n] for n, r in nodes.items()}
-        found = {r["node"]: r for r in _search(cutting, "key", KEY, spark.createDataFrame(list(goals.items()), "node int, goal long")).collect()}
+        found = _search(cutting, "key", KEY, goals)
         # A group of equal texts goes to the nearer side, or is cut by a hash of the ids if it is large.
-        cuts = {n: (r["prefix"], (1 << SALT) * (goals[n] - r["before"] > r["own"] / 2)) for n, r in found.items()}
-        large = [(n, goals[n] - r["before"], r["prefix"]) for n, r in found.items() if r["own"] > tolerance * nodes[n]["size"] / leaves[n]]
+        cut = _by_node({n: key for n, (key, _, _) in found.items()})
+        edges = {n: (1 << SALT) * (goals[n] - before > own / 2) for n, (_, before, own) in found.items()}
+        large = {n: goals[n] - before for n, (_, before, own) in found.items() if own > tolerance * nodes[n]["size"] / leaves[n]}
         if large:
-            within = cutting.join(spark.createDataFrame([(n, k) for n, _, k in large], "node int, cut long"), "node").where("key = cut").drop("cut")
-            inner = _search(within, "salt", SALT, spark.createDataFrame([(n, g) for n, g, _ in large], "node int, goal long"))
-            cuts |= {r["node"]: (cuts[r["node"]][0], r["prefix"]) for r in inner.collect()}
-        table = spark.createDataFrame([(n, k, s, n + leaves[n] // 2) for n, (k, s) in cuts.items()], "node int, cut long, edge long, right int")
-        right = (F.col("key") > F.col("cut")) | ((F.col("key") == F.col("cut")) & (F.col("salt") >= F.col("edge")))
-        rows = cutting.join(table, "node", "left").withColumn("node", F.when(right, F.col("right")).otherwise(F.col("node"))).drop("axis", "key", "cut", "edge", "right").checkpoint()
+            edges |= {n: edge for n, (edge, _, _) in _search(cutting.where(F.col("key") == cut), "salt", SALT, large).items()}
+        right = (F.col("key") > cut) | ((F.col("key") == cut) & (F.col("salt") >= _by_node(edges)))
+        rows = cutting.withColumn("node", F.when(right, F.col("node") + _by_node({n: leaves[n] // 2 for n in nodes}).cast("int")).otherwise(F.col("node"))).drop("key").checkpoint()
         leaves = {m: k for n, own in leaves.items() for m, k in ([(n, own // 2), (n + own // 2, own - own // 2)] if own > 1 else [(n, own)])}
     parts = max(64, 1 + rows.count() // (NUMBERED * shards))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "same"), F.lit(parts)))
