@@ -45,11 +45,10 @@ def _parts(text: Column, kind: str) -> Column:
 
 def _linked(parts: DataFrame) -> DataFrame:
     """The weak parts that a complementary one completes within SCOPE."""
-    needs = [(_ORDER.index(k), _ORDER.index(x)) for k, by in COMPLETED_BY.items() for x in by]
-    needs = parts.sparkSession.createDataFrame(needs, "kind int, other int")
+    completes = F.array(*(F.array(*(F.lit(_ORDER.index(k)) for k, by in COMPLETED_BY.items() if x in by)).cast("array<int>") for x in _ORDER))
     weak = parts.where(F.col("kind") >= len(STRONG)).withColumn("bin", F.floor(F.col("start") / SCOPE))
-    near = parts.select("row", F.col("kind").alias("other"), F.col("start").alias("its_start"))
-    near = near.join(needs, "other").withColumn("bin", F.explode(F.array(*(F.floor(F.col("its_start") / SCOPE) + i for i in (-1, 0, 1)))))
+    near = parts.select("row", F.explode(completes[F.col("kind")]).alias("kind"), F.col("start").alias("its_start"))
+    near = near.withColumn("bin", F.explode(F.array(*(F.floor(F.col("its_start") / SCOPE) + i for i in (-1, 0, 1)))))
     return weak.join(near, (weak["row"] == near["row"]) & (weak["kind"] == near["kind"]) & (weak["bin"] == near["bin"]) & (F.abs(F.col("start") - F.col("its_start")) <= SCOPE), "left_semi").drop("bin")
 
 
