@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workflux.llm import near_duplicates as near
-from workflux.llm import credentials, decontamination, language_model, licences, packing, page_text, quality, repetition, sharding
+from workflux.llm import credentials, decontamination, language_model, licences, packing, page_text, quality, repeated_passages, repetition, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document, learnt from six sevenths of them."""
     scores = language_model.language_model_scores(_table(spark, folder, "documents"), _part(7) != 2)
     return scores.select("doc_id", (_part(7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold, as a digest."""
+    kept = repeated_passages.without_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
