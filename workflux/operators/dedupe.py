@@ -22,6 +22,14 @@ def keep_first_per_key(df: DataFrame, key: str | list[str], order: str = "src_or
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def keep_first_and_count(df: DataFrame, key: str | list[str], order: str = "src_ord", out: str = "repeats") -> DataFrame:
+    """The same rows as :func:`keep_first_per_key`, with ``out``, the number of rows dropped for each."""
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c != order]
+    firsts = df.groupBy(*keys).agg(F.min(F.struct(order, *others)).alias("_first"), (F.count(F.lit(1)) - 1).alias(out))
+    return firsts.select(*[c if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns], out)
+
+
 def distinct_rows(df: DataFrame, data_cols: Iterable[str], order: str = "src_ord") -> DataFrame:
     """Remove repeated rows (NULL equals NULL), keeping the first in ``order``."""
     return keep_first_per_key(df, list(data_cols), order)

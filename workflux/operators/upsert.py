@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 
@@ -40,9 +40,13 @@ def check_batch_keys(batch: DataFrame, key: str = "guid") -> None:
 
 
 def keyed_upsert(target: DataFrame, batch: DataFrame, key: str = "guid",
-                 columns: Iterable[str] | None = None, version: str | None = None) -> DataFrame:
+                 columns: Iterable[str] | None = None, version: str | None = None,
+                 action: str | None = None) -> DataFrame:
     """The target after upserting ``batch`` by ``key`` (lazy; no key check).
 
+    ``action`` names a column to add with what happened to each row: insert,
+    update (a column that the batch carries changed), unchanged or untouched.
+
     With ``version``, a column that both sides hold, a batch row changes only
     target rows whose version is NULL or not higher than its own.
     """
@@ -67,9 +71,24 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, key: str = "guid",
             out.append(F.col(f"b_{c}").cast(dtype).alias(c))
         else:
             out.append(F.col(f"t_{c}").alias(c))
+    if action is not None:
+        carried = [c for c in target.columns if c != key and c in batch_cols]
+        out.append(_action(_changes(carried)).alias(action))
     return joined.select(*out)
 
 
+def _changes(columns: list[str]) -> Column:
+    """How many of the columns differ between the joined sides (NULL equals NULL)."""
+    return sum((F.when(F.col(f"t_{c}").eqNullSafe(F.col(f"b_{c}")), 0).otherwise(1) for c in columns), F.lit(0))
+
+
+def _action(changed: Column) -> Column:
+    in_t, in_b = F.col("_in_t").isNotNull(), F.col("_in_b").isNotNull()
+    return (F.when(in_t & in_b & (changed > 0), "update")
+            .when(in_t & in_b, "unchanged")
+            .when(in_b, "insert").otherwise("untouched"))
+
+
 def upsert_actions(target: DataFrame, batch: DataFrame, key: str = "guid") -> DataFrame:
     """What an upsert does per key: insert, update, unchanged or untouched.
 
@@ -81,14 +100,8 @@ def upsert_actions(target: DataFrame, batch: DataFrame, key: str = "guid") -> Da
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
     b = batch.select(*[F.col(c).alias(f"b_{c}") for c in batch.columns], F.lit(True).alias("_in_b"))
     joined = t.join(b, t[f"t_{key}"] == b[f"b_{key}"], "full_outer")
-    diffs = [F.when(F.col(f"t_{c}").eqNullSafe(F.col(f"b_{c}")), 0).otherwise(1)
-             for c in value_cols if c in batch.columns]
-    changed = sum(diffs[1:], diffs[0]) if diffs else F.lit(0)
-    in_t, in_b = F.col("_in_t").isNotNull(), F.col("_in_b").isNotNull()
-    n = len(value_cols)
-    action = (F.when(in_t & in_b & (changed > 0), "update")
-              .when(in_t & in_b, "unchanged")
-              .when(in_b, "insert").otherwise("untouched"))
-    count = F.when(in_t & in_b, changed).otherwise(F.lit(n))
+    changed = _changes([c for c in value_cols if c in batch.columns])
+    both = F.col("_in_t").isNotNull() & F.col("_in_b").isNotNull()
+    count = F.when(both, changed).otherwise(F.lit(len(value_cols)))
     return joined.select(F.coalesce(F.col(f"b_{key}"), F.col(f"t_{key}")).alias(key),
-                         action.alias("action"), count.cast("int").alias("changed_columns"))
+                         _action(changed).alias("action"), count.cast("int").alias("changed_columns"))

@@ -36,11 +36,6 @@ def _clean(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     return promoted_sheet(_grid(spark, folder))
 
 
-def change_log_work_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The change-log batch (18 columns, one row per key)."""
-    return change_log_stages(_grid(spark, folder)).produced.drop("src_ord")
-
-
 def add_change_log_constants(spark: SparkSession, folder: str) -> DataFrame:
     """The constant work-item columns of every sheet row."""
     rows, _ = _raw(spark, folder)

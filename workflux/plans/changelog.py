@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from workflux.functions.dates import parse_sheet_date
 from workflux.functions.text import map_category, uuid5_dns
-from workflux.operators.dedupe import count_rows, distinct_rows, keep_first_per_key
+from workflux.operators.dedupe import count_rows, distinct_rows, keep_first_and_count, keep_first_per_key
 from workflux.operators.filters import date_cutoff, drop_empty_rows, exclude_first_token, require_nonblank
 from workflux.operators.shape import add_constants, column_or_default, drop_empty_columns, drop_unnamed, fill_nulls
 from workflux.schemas import CHANGE_LOG_ITEMS
@@ -62,8 +62,11 @@ def promoted_sheet(grid: DataFrame) -> tuple[DataFrame, list[str]]:
     return clean_cells(rows, names), names
 
 
-def change_log_stages(grid: DataFrame, settings: FeedSettings = DEFAULTS) -> ChangeLogStages:
-    """Run the change-log steps in order, keeping the audited intermediate frames."""
+def change_log_stages(grid: DataFrame, settings: FeedSettings = DEFAULTS, count_repeats: bool = False) -> ChangeLogStages:
+    """Run the change-log steps in order, keeping the audited intermediate frames.
+
+    ``count_repeats`` adds ``repeats`` to the produced rows: how many later rows of the key were dropped.
+    """
     rows, names = promoted_sheet(grid)
     extracted = rows
 
@@ -71,7 +74,8 @@ def change_log_stages(grid: DataFrame, settings: FeedSettings = DEFAULTS) -> Cha
         none = extracted.where(F.lit(False))
         typed = none.select("src_ord", *[F.lit(None).cast(f.dataType).alias(f.name)
                                          for f in CHANGE_LOG_ITEMS.fields])
-        return ChangeLogStages(extracted, none.select("src_ord"), typed, typed)
+        produced = typed.withColumn("repeats", F.lit(0).cast("bigint")) if count_repeats else typed
+        return ChangeLogStages(extracted, none.select("src_ord"), typed, produced)
 
     if SHEET_DATE not in names:
         return empty_result()
@@ -101,9 +105,10 @@ def change_log_stages(grid: DataFrame, settings: FeedSettings = DEFAULTS) -> Cha
     items = fill_nulls(items, {"department": NO_DATA, "project_section": NO_DATA})
     items = date_cutoff(items, "created", settings.change_log_cutoff)
     before = items
-    produced = keep_first_per_key(items, "guid")
+    produced = keep_first_and_count(items, "guid") if count_repeats else keep_first_per_key(items, "guid")
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CHANGE_LOG_ITEMS.fields]
-    return ChangeLogStages(extracted, distinct, before.select("src_ord", *cols), produced.select("src_ord", *cols))
+    return ChangeLogStages(extracted, distinct, before.select("src_ord", *cols),
+                           produced.select("src_ord", *cols, *["repeats"] * count_repeats))
 
 
 def change_log_work_items(grid: DataFrame, settings: FeedSettings = DEFAULTS,

@@ -18,7 +18,7 @@ from workflux.sources.landing import current_run_id, read_current_landing, run_r
 from workflux.sources.csvio import csv_scan, csv_snapshot_sink
 from workflux.sources.keyed_table import KeyedTable
 from workflux.sources.tables import read_table
-from workflux.session import new_run_folder
+from workflux.session import new_run_folder, work_root
 from workflux.schemas import WORK_ITEMS
 
 
@@ -110,6 +110,5 @@ def keyed_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def work_items_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the work-item table as a headed CSV folder and read it back under its schema."""
-    path = f"{new_run_folder(spark, 'export')}/work_items.csv"
-    csv_snapshot_sink(read_table(spark, folder, "work_items"), path, mode="overwrite")
+    path = csv_snapshot_sink(read_table(spark, folder, "work_items"), f"{work_root(spark)}/exports/work_items_csv")
     return csv_scan(spark, path, WORK_ITEMS).select(*TARGET_COLUMNS)

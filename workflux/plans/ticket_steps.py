@@ -26,7 +26,7 @@ from workflux.settings import (DEFAULTS, TICKET_RENAMES, UNASSIGNED, UNASSIGNED_
 from workflux.sources.csvio import csv_scan, csv_snapshot_sink
 from workflux.sources.landing import read_current_landing, site_users_scan as users_scan
 from workflux.sources.tables import read_table, source_columns, table_path
-from workflux.session import new_run_folder
+from workflux.session import work_root
 from pyspark.sql import types as T
 
 
@@ -68,8 +68,7 @@ def csv_round_trip_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the landing over as headed CSV (overwriting the snapshot) and read it back by name."""
     landing = read_current_landing(spark, folder)
     text = landing.withColumn("responsibleId", id_list_text("responsibleId")).drop("item_ord")
-    path = f"{new_run_folder(spark, 'landing-csv')}/landing"
-    csv_snapshot_sink(text, path, mode="overwrite")
+    path = csv_snapshot_sink(text, f"{work_root(spark)}/exports/landing_csv")
     schema = T.StructType([T.StructField("src_ord", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in TICKET_FIELD_NAMES if c != "applicantId"]
                           + [T.StructField("applicantId", T.LongType())])
@@ -229,8 +228,7 @@ def ticket_work_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket batch, written as a headed CSV snapshot and read back under its schema."""
     from workflux.schemas import WORK_ITEMS
     batch = read_ticket_work_items(spark, folder)
-    path = f"{new_run_folder(spark, 'ticket-batch')}/work_items.csv"
-    csv_snapshot_sink(batch, path, mode="overwrite")
+    path = csv_snapshot_sink(batch, f"{work_root(spark)}/exports/ticket_batch_csv")
     return csv_scan(spark, path, WORK_ITEMS)
 
 

@@ -19,7 +19,7 @@ from workflux.functions.dates import parse_utc_timestamp
 from workflux.functions.html import html_to_text
 from workflux.functions.text import (extract_ticket_number, map_category, null_token_to_null,
                                      strip_ordinal_prefix)
-from workflux.operators.dedupe import keep_first_per_key
+from workflux.operators.dedupe import keep_first_and_count, keep_first_per_key
 from workflux.operators.filters import exclude_first_token, exclude_key_list, exclude_prefix
 from workflux.operators.lookups import directory_one_per_name, latest_user_names, resolve_people
 from workflux.operators.shape import clean_null_tokens
@@ -68,8 +68,11 @@ def thin_landing(rows: DataFrame, numbered: bool = False) -> DataFrame:
 
 
 def ticket_survivors(thin: DataFrame, users: DataFrame, directory: DataFrame,
-                     settings: FeedSettings = DEFAULTS) -> DataFrame:
-    """Thin rows that survive the assignee filters and first-per-key, with resolved people."""
+                     settings: FeedSettings = DEFAULTS, count_repeats: bool = False) -> DataFrame:
+    """Thin rows that survive the assignee filters and first-per-key, with resolved people.
+
+    ``count_repeats`` adds ``repeats``, the rows that first-per-key dropped for each.
+    """
     resolved = resolve_people(thin.select("item_ord", "applicantId", "responsibleId"),
                               latest_user_names(users), directory_one_per_name(directory))
     order = ["src_ord"] if "src_ord" in thin.columns else []
@@ -77,13 +80,14 @@ def ticket_survivors(thin: DataFrame, users: DataFrame, directory: DataFrame,
     rows = exclude_prefix(rows, "responsible", settings.assignee_prefixes)
     rows = exclude_first_token(rows, "responsible", settings.assignee_fragments)
     rows = exclude_key_list(rows, "GUID", settings.blocked_keys)
-    return keep_first_per_key(rows, ["run_id", "GUID"], order="land_ord").drop("land_ord")
+    first = keep_first_and_count if count_repeats else keep_first_per_key
+    return first(rows, ["run_id", "GUID"], order="land_ord").drop("land_ord")
 
 
 def build_work_items(wide: DataFrame, calendar: Calendar, settings: FeedSettings = DEFAULTS) -> DataFrame:
     """Derive the 19 columns from cleaned wide rows joined with resolved people."""
     out = wide.select(
-        *[c for c in ("src_ord", "run_id") if c in wide.columns],
+        *[c for c in ("src_ord", "run_id", "repeats") if c in wide.columns],
         extract_ticket_number("Title").alias("title"),
         F.col("GUID").alias("guid"),
         parse_utc_timestamp("Created").alias("created"),
@@ -109,7 +113,8 @@ def build_work_items(wide: DataFrame, calendar: Calendar, settings: FeedSettings
 
 def _work_items(spark: SparkSession, inputs: TicketInputs, rows: DataFrame, settings: FeedSettings,
                 calendar: Calendar | None, extra: list[str], numbered: bool) -> DataFrame:
-    survivors = ticket_survivors(thin_landing(rows, numbered=numbered), inputs.users, inputs.directory, settings)
+    survivors = ticket_survivors(thin_landing(rows, numbered=numbered), inputs.users, inputs.directory, settings,
+                                 count_repeats="repeats" in extra)
     wide = clean_null_tokens(rows.drop("GUID", "Status", "applicantId", "responsibleId",
                                        "run_id", "landed_at", "page_no", "page_pos"))
     wide = wide.join(survivors, "item_ord")
@@ -121,18 +126,20 @@ def _work_items(spark: SparkSession, inputs: TicketInputs, rows: DataFrame, sett
 
 def ticket_work_items(spark: SparkSession, inputs: TicketInputs, settings: FeedSettings = DEFAULTS,
                       run_id: int | None = None, calendar: Calendar | None = None,
-                      keep_order: bool = False) -> DataFrame:
+                      keep_order: bool = False, count_repeats: bool = False) -> DataFrame:
     """The ticket batch of one landing run (default: the newest successful run).
 
-    Returns the 19 work-item columns (plus ``src_ord`` when ``keep_order``).
+    Returns the 19 work-item columns (plus ``src_ord`` when ``keep_order``, and with ``count_repeats``
+    ``repeats``, how many later rows of the key were dropped).
     """
     rid = current_run_id(inputs.runs) if run_id is None else run_id
     return _work_items(spark, inputs, run_rows(inputs.items, rid), settings, calendar,
-                       ["src_ord"] if keep_order else [], keep_order)
+                       ["src_ord"] * keep_order + ["repeats"] * count_repeats, keep_order)
 
 
 def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, runs: DataFrame,
-                              settings: FeedSettings = DEFAULTS, calendar: Calendar | None = None) -> DataFrame:
+                              settings: FeedSettings = DEFAULTS, calendar: Calendar | None = None,
+                              count_repeats: bool = False) -> DataFrame:
     """The ticket batches of several landing runs in one plan, as ``run_id`` plus the 19 columns.
 
     Every rule is applied per run (first per key means first within the
@@ -140,7 +147,7 @@ def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, runs: D
     The landing is scanned once for all runs.
     """
     rows = inputs.items.join(runs.select("run_id").distinct(), "run_id", "left_semi")
-    return _work_items(spark, inputs, rows, settings, calendar, ["run_id"], False)
+    return _work_items(spark, inputs, rows, settings, calendar, ["run_id"] + ["repeats"] * count_repeats, False)
 
 
 def read_ticket_work_items(spark: SparkSession, folder: str, settings: FeedSettings = DEFAULTS,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from workflux.operators.shape import clean_null_tokens
+from workflux.sources.versions import VersionedFolder
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -36,9 +37,10 @@ _READ_OPTIONS = {
 }
 
 
-def csv_snapshot_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a headed UTF-8 CSV folder; ``mode='overwrite'`` replaces it."""
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+def csv_snapshot_sink(df: DataFrame, folder: str) -> str:
+    """Replace the headed UTF-8 CSV snapshot in ``folder`` with ``df``; returns the path to read it from."""
+    snapshots = VersionedFolder(df.sparkSession, folder)
+    return snapshots.path(snapshots.replace(lambda path: df.write.options(**_WRITE_OPTIONS).csv(path)))
 
 
 def _cast(name: str, dtype: T.DataType):
