@@ -30,6 +30,11 @@ def ustrip(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _STRIP, "")
 
 
+def canonical_name(c: Column | str) -> Column:
+    """A name without what people rarely see: outer white space, repeated or unusual inner white space, and case."""
+    return F.lower(ustrip(F.regexp_replace(_col(c), r"(?U)[\s\x1c-\x1f]+", " ")))
+
+
 def is_blank(c: Column | str) -> Column:
     """True for NULL or text that is empty after stripping."""
     c = _col(c)

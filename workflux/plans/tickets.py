@@ -87,7 +87,7 @@ def ticket_survivors(thin: DataFrame, users: DataFrame, directory: DataFrame,
 def build_work_items(wide: DataFrame, calendar: Calendar, settings: FeedSettings = DEFAULTS) -> DataFrame:
     """Derive the 19 columns from cleaned wide rows joined with resolved people."""
     out = wide.select(
-        *[c for c in ("src_ord", "run_id", "repeats") if c in wide.columns],
+        *[c for c in ("src_ord", "run_id", "repeats", "item_ord") if c in wide.columns],
         extract_ticket_number("Title").alias("title"),
         F.col("GUID").alias("guid"),
         parse_utc_timestamp("Created").alias("created"),
@@ -126,15 +126,15 @@ def _work_items(spark: SparkSession, inputs: TicketInputs, rows: DataFrame, sett
 
 def ticket_work_items(spark: SparkSession, inputs: TicketInputs, settings: FeedSettings = DEFAULTS,
                       run_id: int | None = None, calendar: Calendar | None = None,
-                      keep_order: bool = False, count_repeats: bool = False) -> DataFrame:
+                      keep_order: bool = False, count_repeats: bool = False, row_id: bool = False) -> DataFrame:
     """The ticket batch of one landing run (default: the newest successful run).
 
     Returns the 19 work-item columns (plus ``src_ord`` when ``keep_order``, and with ``count_repeats``
-    ``repeats``, how many later rows of the key were dropped).
+    ``repeats``, how many later rows of the key were dropped; ``row_id`` adds ``item_ord``, the landed row).
     """
     rid = current_run_id(inputs.runs) if run_id is None else run_id
     return _work_items(spark, inputs, run_rows(inputs.items, rid), settings, calendar,
-                       ["src_ord"] * keep_order + ["repeats"] * count_repeats, keep_order)
+                       ["src_ord"] * keep_order + ["repeats"] * count_repeats + ["item_ord"] * row_id, keep_order)
 
 
 def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, runs: DataFrame,

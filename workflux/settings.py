@@ -25,7 +25,8 @@ OTHER = "Другое"
 # Assignee text for tickets that have nobody assigned ("not assigned").
 UNASSIGNED = "Не назначен"
 # Ticket statuses that mean "awaiting assignment" and "cancelled".
-UNASSIGNED_STATUSES: tuple[str, ...] = ("Назначение ответственного", "Отменена")
+AWAITING_ASSIGNMENT = "Назначение ответственного"
+UNASSIGNED_STATUSES: tuple[str, ...] = (AWAITING_ASSIGNMENT, "Отменена")
 # Statuses that mean a ticket is finished ("closed", "cancelled").
 FINISHED_STATUSES: tuple[str, ...] = ("Закрыта", "Отменена")
 
