@@ -22,8 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workflux.llm.texts import blocks, mix, utf8, word_hashes, word_spans
-from workflux.session import checkpoint_ready
+from workflux.llm.texts import blocks, mix, stored, utf8, word_hashes, word_spans
 
 #: Words of a seed, for windows that have as many; shorter windows are their own seeds.
 SEED = 5
@@ -198,7 +197,6 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text:
     ASCII white space. Null and blank texts have no words. Rows that share an id don't take words from each other; a
     missing id counts as smaller than all others. Other columns are ignored.
     """
-    checkpoint_ready(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
     docs = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[text]).alias("text_hash"), F.coalesce(docs[text], F.lit("")).alias("text"))
     schema = f"`{id_column}` {kind}, n_words long, n_removed long, text string, factors array<struct<start:long,length:long,source_id:{kind},source_start:int>>"
@@ -227,7 +225,7 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text:
                 names=[id_column, "n_words", "n_removed", "text", "factors"],
             )
 
-    pieces = _looked_up(_pieces(docs, size)).where("found or contested").checkpoint()
-    windows = _looked_up(_contested_windows(pieces.where("not found"), docs, size))
-    found = pieces.where("found").unionByName(windows.where("found")).drop("found", "contested")
+    pieces = stored(_looked_up(_pieces(docs, size)).where("found or contested"))
+    windows = stored(_looked_up(_contested_windows(pieces.where("not found"), docs, size)).where("found"))
+    found = pieces.where("found").unionByName(windows).drop("found", "contested")
     return _before_texts(found, docs).mapInArrow(parse, schema)

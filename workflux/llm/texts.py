@@ -12,6 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from workflux.session import checkpoint_ready, new_run_folder
 
 #: Bytes of text that a task works on at a time; a longer text is a block of its own.
 BLOCK = 4 << 20
@@ -20,6 +23,13 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared work folder as Parquet: smaller than a checkpoint, and read by column."""
+    checkpoint_ready(rows.sparkSession)
+    rows.write.parquet(folder := new_run_folder(rows.sparkSession, "rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and the bounds of its rows."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
