@@ -51,7 +51,11 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_ready(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the work root; returns the folder."""
+    """Make ``DataFrame.checkpoint`` write under the work root; returns the folder.
+
+    From then on the shuffle files of a finished step are deleted at once, so a job of many steps needs the disk of one.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
