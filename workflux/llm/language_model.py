@@ -34,6 +34,8 @@ TRIE = 4_000_000
 TOGETHER = 32 << 20
 #: Natural logs from 0 down to this are stored in 65,536 steps.
 LOWEST = -24.0
+#: Steps in which log10 probabilities go to the texts.
+STEPS = 1_000_000
 #: N-grams that are looked up at a time.
 ASKED = 1 << 18
 
@@ -181,6 +183,25 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (word_hashes(_LOWER[data], starts, ends) | np.uint64(1 << 63)).view(np.int64), row
 
 
+class Places:
+    """Finds numbers in a sorted array by a table of their hashes; those that lost their slot there are searched."""
+
+    def __init__(self, key: np.ndarray) -> None:
+        self.key, self.shift = key, np.uint64(62 - len(key).bit_length())
+        self.table = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.table[self._slot(key)] = np.arange(len(key))
+
+    def _slot(self, key: np.ndarray) -> np.ndarray:
+        return (key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted number; all are there."""
+        at = self.table[self._slot(wanted)]
+        lost = np.flatnonzero(self.key[at] != wanted)
+        at[lost] = np.searchsorted(self.key, wanted[lost])
+        return at
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows with the number of the block in which they are scored."""
     passed, task = 0, TaskContext.get().partitionId() << 32
@@ -215,7 +236,7 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chances(grams: DataFrame) -> DataFrame:
-    """The log10 probability of each n-gram (key, n), learnt from those with n > 0."""
+    """The log10 probability of each n-gram (key, n), in steps of 1 / STEPS, learnt from those with n > 0."""
     short = F.shiftright("key", 8 * (ORDER - SHARED + 1)) * 256 + F.col("key").bitwiseAND(255)
     known = grams.where("n > 0").groupBy(short.alias("key")).agg(F.sum("n").alias("n")).toPandas().sort_values("key")
     counts = grams.sparkSession.sparkContext.broadcast((known["key"].to_numpy(np.int64), known["n"].to_numpy(np.int64)))
@@ -227,9 +248,9 @@ def _chances(grams: DataFrame) -> DataFrame:
         trie = Trie(key[n > 0], n[n > 0], ORDER, SHARED, Trie(*counts.value, SHARED))
         for at in range(0, len(key), ASKED):
             part = key[at : at + ASKED]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.log10(trie.chance(part)))], names=["key", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.rint(np.log10(trie.chance(part)) * STEPS).astype(np.int64))], names=["key", "value"])
 
-    return grams.repartition(1 + grams.count() // TRIE, F.shiftright("key", 8 * (ORDER - SHARED))).mapInArrow(answer, "key long, value double")
+    return grams.repartition(1 + grams.count() // TRIE, F.shiftright("key", 8 * (ORDER - SHARED))).mapInArrow(answer, "key long, value long")
 
 
 def language_model_scores(docs: DataFrame, learn_from: Column | None = None, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -250,22 +271,21 @@ def language_model_scores(docs: DataFrame, learn_from: Column | None = None, id_
     words = counts.where("key < 0")
     ends, (spoken, distinct) = texts.where("learnt").count(), words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = spoken + ends, distinct + (ends > 0)
-    # The value of a word is log10(c + 1).
-    values = words.select("key", F.log10(F.col("n") + 1.0).alias("value")).unionByName(_chances(counts.where("key >= 0")))
+    values = words.select("key", F.col("n").alias("value")).unionByName(_chances(counts.where("key >= 0")))
     answers = asked.select("block", "key").join(values, "key").select("block", "key", "value")
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         key, value = (answers.column(c).to_numpy() for c in ("key", "value"))
         order = np.argsort(key)
-        key, value, out = key[order], value[order], []
+        value, places, out = value[order], Places(key[order]), []
         for batch, data, bounds in blocks(iter(texts.to_batches())):
             rows = batch.num_rows
             gram, row = _grams(data, bounds)
-            chance = np.bincount(row, value[np.searchsorted(key, gram)], rows)
+            chance = np.bincount(row, value[places.find(gram)], rows) / STEPS
             word, row = _words(data, bounds)
-            logs, size = value[np.searchsorted(key, word)], np.bincount(row, minlength=rows) + 1
-            base = np.bincount(row, logs, rows) + np.log10(ends + 1.0) - size * np.log10(total + kinds + 1.0)
-            seen = np.bincount(row, logs > 0, rows).astype(np.int64) + int(ends > 0)
+            count, size = value[places.find(word)], np.bincount(row, minlength=rows) + 1
+            base = np.bincount(row, np.log10(count + 1.0), rows) + np.log10(ends + 1.0) - size * np.log10(total + kinds + 1.0)
+            seen = np.bincount(row, count > 0, rows).astype(np.int64) + int(ends > 0)
             out.append(pa.table([batch.column("id"), size, seen, np.full(rows, total), base, chance], names=[id_column, "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
         return pa.concat_tables(out)
 

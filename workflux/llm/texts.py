@@ -26,7 +26,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 def stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the shared work folder as Parquet: smaller than a checkpoint, and read by column."""
     checkpoint_ready(rows.sparkSession)
-    rows.write.parquet(folder := new_run_folder(rows.sparkSession, "rows"))
+    rows.write.parquet(folder := new_run_folder(rows.sparkSession, "rows"), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
