@@ -1,7 +1,8 @@
 """Packing documents into training sequences, each filled with documents that share rare words.
 
-Tasks tokenize the documents and deal them out to shards of bounded size. Each shard builds a BM25 index over its token
-ids. A seed document is followed by its best unused neighbours until they fill a window; the document that crosses the
+Tasks tokenize the documents. Sorted by their rarest tokens, documents that share these stand together, wherever they come
+from, and are cut into shards of bounded size; a crowd around one token goes on by the next rarest one, and copies by their
+place. Each shard builds a BM25 index over its token ids. A seed document is followed by its best unused neighbours until they fill a window; the document that crosses the
 window's end goes on in the next one and is its seed. If the neighbours run out before, the next unused document is a new
 seed. So only the last window of a shard has padding.
 """
@@ -19,10 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workflux.llm.texts import blocks, word_hashes, word_spans
+from workflux.llm.texts import blocks, stored, word_hashes, word_spans
 
 #: Bytes of text in a shard, about.
 SHARD = 8 << 20
+#: Rarest tokens by which documents are sorted, and bits of a token id.
+RAREST, BITS = 3, 20
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
 #: BM25's saturation and length weight.
@@ -86,6 +89,16 @@ def tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def rarest_tokens(ids: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The RAREST highest ids of each document as one number. Vocabularies have frequent tokens first."""
+    left, first, key = ids.copy(), np.cumsum(size) - size, np.zeros(len(size), np.int64)
+    for _ in range(RAREST):
+        top = np.maximum.reduceat(left, first)
+        key = key << BITS | top
+        left[left == np.repeat(top, size)] = 0
+    return key
+
+
 def retrieval_order(ids: np.ndarray, size: np.ndarray, window: int) -> np.ndarray:
     """An order of the documents in which those that share a window are lexical neighbours of its seed.
 
@@ -161,23 +174,23 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, window: int = 2048, e
     shards = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, turn = tokenizer(tokenizer_file), TaskContext.get().partitionId() * 7919
+        words, turn = tokenizer(tokenizer_file), TaskContext.get().partitionId() << 32
         wide = np.uint16 if words.model.get_vocab_size() <= 1 << 16 else np.uint32
         for batch, data, bounds in blocks(batches):
             ids, size = words.encode(data, bounds)
-            ends = np.cumsum(size)
-            ids = np.insert(ids, ends, end_id).astype(wide).tobytes()
-            at = np.append(0, ends + np.arange(1, len(ends) + 1)) * wide().itemsize
-            shard = (np.arange(batch.num_rows) + turn) % shards
-            turn += batch.num_rows
-            # A row counts up within its task, so that the shards' order is the same if a task runs again.
+            ids, size = np.insert(ids, np.cumsum(size), end_id), size + 1
+            at = np.append(0, np.cumsum(size)) * wide().itemsize
+            raw = ids.astype(wide).tobytes()
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), pa.array(shard), pa.array(np.arange(turn - batch.num_rows, turn)), pa.array(np.full(batch.num_rows, wide().itemsize)),
-                pa.array([ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()),
-            ], names=["id", "shard", "turn", "width", "ids"])
+                batch.column("id"), pa.array(rarest_tokens(ids, size)), pa.array(np.arange(turn, turn + batch.num_rows)), pa.array(np.full(batch.num_rows, wide().itemsize)),
+                pa.array([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()),
+            ], names=["id", "rarest", "turn", "width", "ids"])
+            turn += batch.num_rows
 
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("turn", "ascending"), ("id", "ascending")]).combine_chunks()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (rows := [b for b in batches if b.num_rows]):
+            return
+        shard = pa.Table.from_batches(rows).sort_by([("rarest", "ascending"), ("turn", "ascending")]).combine_chunks()
         wide = np.uint16 if shard.column("width")[0].as_py() == 2 else np.uint32
         each = [np.frombuffer(x.as_buffer(), wide) for x in shard.column("ids").combine_chunks()]
         size = np.array([len(x) for x in each])
@@ -187,14 +200,14 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, window: int = 2048, e
                   for d, n, at in zip(order.tolist(), size[order].tolist(), place.tolist(), strict=True)
                   for a in (0, *range(window - at % window, n, window))]
         who, start, length, at = np.array(pieces).T
-        return pa.table({
+        yield from pa.table({
             id_column: shard.column("id").take(pa.array(who)), "start": start, "length": length,
             "ids": pa.array([each[d][a : a + n].astype("<u4").tobytes() for d, a, n, _ in pieces], pa.binary()),
-            "doc_tokens": size[who], "sequence_id": (shard.column("shard")[0].as_py() << 32) + at // window, "offset": at % window,
-        })
+            "doc_tokens": size[who], "sequence_id": (TaskContext.get().partitionId() << 32) + at // window, "offset": at % window,
+        }).to_batches()
 
-    dealt = docs.mapInArrow(tokenize, f"id {kind}, shard long, turn long, width long, ids binary")
-    return dealt.groupBy("shard").applyInArrow(pack, f"`{id_column}` {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    tokens = stored(docs.mapInArrow(tokenize, f"id {kind}, rarest long, turn long, width long, ids binary"))
+    return tokens.repartitionByRange(shards, "rarest", "turn").mapInArrow(pack, f"`{id_column}` {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def piece_checksum(pieces: DataFrame) -> DataFrame:
