@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +17,7 @@ from workflux.settings import DEFAULTS, FeedSettings
 from workflux.sources.keyed_table import KeyedTable
 from workflux.sources.landing import FAMILIES, TICKETS
 from workflux.sources.tables import read_table
+from workflux.streaming.landings import landed_files, stored_by_run
 from workflux.streaming.snapshots import RUN_IDS, snapshot_refresh
 
 # The work-item table with the run that each row came from.
@@ -27,15 +30,22 @@ def run_log_source(folder: str) -> str:
 
 
 def ticket_snapshot_stream(spark: SparkSession, folder: str, run_log: str | None = None, work: str | None = None,
-                           settings: FeedSettings = DEFAULTS, files_per_trigger: int | None = None) -> DataFrame:
-    """Apply every successful ticket landing, in run order, to the work-item table."""
+                           settings: FeedSettings = DEFAULTS, files_per_trigger: int | None = None,
+                           landed: str | None = None) -> DataFrame:
+    """Apply every successful ticket landing, in run order, to the work-item table.
+
+    Landed files are stored by run once, and a run's batch reads only its own part. A run's record comes after its last
+    file, so the files are looked for once the record has been seen.
+    """
     work = work or new_run_folder(spark, "ticket-stream")
     inputs = TicketInputs.read(spark, folder)
     calendar = Calendar(spark, inputs.overrides)
     table = KeyedTable(spark, f"{work}/work_items", STREAMED_SCHEMA)
 
     def build(runs: DataFrame) -> DataFrame:
-        batch = ticket_work_items_of_runs(spark, inputs, runs, settings, calendar=calendar)
+        items = stored_by_run(spark, landed or landed_files(folder), f"{work}/landings")
+        own = items.where(F.col("run_id").isin([r["run_id"] for r in runs.collect()]))
+        batch = ticket_work_items_of_runs(spark, replace(inputs, items=own), runs, settings, calendar=calendar)
         return batch.where(F.col("guid").isNotNull()).select("run_id", *TARGET_COLUMNS)
 
     snapshot_refresh(spark, run_log or run_log_source(folder), TICKETS, build, table, f"{work}/_checkpoint",
