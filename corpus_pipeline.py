@@ -15,37 +15,53 @@ from workflux.llm import credentials, decontamination, near_duplicates, packing,
 from workflux.session import new_run_folder
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as one value, so that its columns can have any names, with a `row_key` from its id and text.
+
+    The stages judge rows by this key: a missing id is as good as any, and documents that share one are judged apart.
+    """
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    return docs.select(key.alias("row_key"), "doc_id", "text", F.struct("*").alias("row"))
+
+
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows that were not `found`, as they came."""
+    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select("row.*")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts. Rows that share an id go together."""
-    scores = quality.quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(scores.where(F.col("score") < quality.ACCEPTED).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that the quality classifier accepts."""
+    keyed, labels = _keyed(docs), spark.read.parquet(f"{folder}/labels.parquet")
+    labels = labels.join(keyed.select("row_key", "doc_id"), "doc_id").select("row_key", "quality").dropDuplicates(["row_key"])
+    scores = quality.quality_scores(keyed, labels, id_column="row_key")
+    return _without(keyed, scores.where(F.col("score") < quality.ACCEPTED))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near duplicates: the one with the smallest id.
 
-    Documents are told apart by id and text together. One without an id stays if its class has no document with an id.
+    One without an id stays if its class has no document with an id.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    keyed = _keyed(docs)
     classes = near_duplicates.near_duplicate_classes(keyed, "row_key").select("row_key", "class_id").distinct()
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = keyed.select("row_key", "doc_id").join(classes, "row_key").groupBy("class_id").agg(F.min_by("row_key", place).alias("row_key"))
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark items."""
-    leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    return _without(keyed, decontamination.benchmark_leaks(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="row_key"))
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of each secret; `n_chars` follows the text."""
-    keyed = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    keyed = _keyed(docs)
     spans = credentials.find_credentials(keyed, "row_key").where(F.size("spans") > 0).dropDuplicates(["row_key"])
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(credentials.redacted(F.col("text"), F.col("spans")))
-    masked = keyed.join(spans, "row_key", "left").withColumn("text", text)
-    return masked.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))).select(docs.columns)
+    text = credentials.redacted(F.col("text"), F.col("spans"))
+    masked = F.col("row").withField("text", text).withField("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType))
+    return keyed.join(spans, "row_key", "left").select(F.when(F.col("spans").isNull(), F.col("row")).otherwise(masked).alias("row")).select("row.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
