@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from workflux.llm import decontamination
 from workflux.llm.decontamination import benchmark_leaks
 
 
@@ -39,6 +42,19 @@ def test_leaks_match_full_alignment(spark):
     assert (leaked.start, leaked.end, leaked.edits) == (10, len(rows[-1][1]) - 1 - 3 * items[0][1].endswith("a"), 0)
 
 
+def test_long_texts_are_searched_in_parts(monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abc"), n)) for n in rng.integers(40, 400, 60)]
+    parts = [np.frombuffer(texts[i][: rng.integers(30, 400)].encode(), np.uint8) for i in rng.integers(0, 60, 200)]
+    items, text = decontamination.Items(texts, 0.08, 40), np.concatenate(parts)
+    found = lambda: sorted(zip(*(x.tolist() for x in items.candidates(text)), strict=True))
+    whole, most, bands = found(), [], items._bands
+    monkeypatch.setattr(decontamination, "ENTRIES", 500)
+    monkeypatch.setattr(items, "_bands", lambda *x: most.append(len(bands(*x))) or bands(*x))
+    assert found() == whole and len(whole) > 50
+    assert len(most) > 10 and max(most) < 2000
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     some = spark.createDataFrame([(1, 1, "word " * 30)], none.schema)

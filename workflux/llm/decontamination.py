@@ -21,6 +21,8 @@ from workflux.llm.texts import blocks, letters, utf8
 Q = 8
 #: Bytes of items that are looked for in one pass.
 ITEM_BLOCK = 8 << 20
+#: Places of shared q-grams that a task looks at together, about.
+ENTRIES = 1 << 21
 
 _KEPT = np.zeros(256, bool)
 _KEPT[128:] = True
@@ -66,19 +68,31 @@ class Items:
         where = np.minimum(np.searchsorted(self.gram, gram[at]), len(self.gram) - 1)
         hit = self.gram[where] == gram[at]
         at, where = at[hit], where[hit]
+        total = np.cumsum(self.count[where])
+        cuts = np.searchsorted(total, np.arange(ENTRIES, total[-1] if len(total) else 0, ENTRIES), "right")
+        key, shared, found = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+        for begin, end in zip([0, *cuts], [*cuts, len(at)], strict=True):
+            more = self._bands(at[begin:end], where[begin:end])
+            key, back = np.unique(np.concatenate([key, more]), return_inverse=True)
+            shared = np.bincount(back, np.concatenate([shared, np.ones(len(more), np.int64)]), len(key)).astype(np.int64)
+            item, band = key % len(self.text), key // len(self.text)
+            # Bands that the text has passed get no more q-grams.
+            half, passed = self.edits[item] + 1, np.ones(len(key), bool)
+            if end < len(at):
+                passed = (band + 2) * half - self.length.max() + self.length[item] < at[end]
+            good = passed & (shared >= self.length[item] - Q + 1 - self.edits[item] * Q)
+            found.append((item[good], (band * half)[good] - self.length.max()))
+            key, shared = key[~passed], shared[~passed]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _bands(self, at: np.ndarray, where: np.ndarray) -> np.ndarray:
+        """The bands, with their items, of all places that the q-grams at `at` have in items."""
         count = self.count[where]
         entry = np.repeat(self.first[where] - np.cumsum(count) + count, count) + np.arange(count.sum())
         item = self.item[entry]
-        diagonal = np.repeat(at, count) - self.place[entry] + self.length.max()
-        half = self.edits[item] + 1
-        band = diagonal // half
+        band = (np.repeat(at, count) - self.place[entry] + self.length.max()) // (self.edits[item] + 1)
         # A band is two halves wide; each diagonal counts for the band that begins in its half and for the one before.
-        key = np.concatenate([band, band - 1]) * len(self.text) + np.tile(item, 2)
-        key, shared = np.unique(key, return_counts=True)
-        item, band = key % len(self.text), key // len(self.text)
-        enough = shared >= self.length[item] - Q + 1 - self.edits[item] * Q
-        item, band = item[enough], band[enough]
-        return item, band * (self.edits[item] + 1) - self.length.max()
+        return np.concatenate([band, band - 1]) * len(self.text) + np.tile(item, 2)
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, edits: int, begin: int, end: int) -> tuple[int, int, int] | None:
