@@ -147,7 +147,8 @@ def _across(sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     rare = each.join(known, "shingle").withColumn("place", lone + F.row_number().over(own.orderBy("texts", "shingle")))
     rare = rare.where(F.col("place") <= first).join(roots, "key").select("shingle", "key", "size", "root")
     main = rare.groupBy("shingle", "root").count().groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-    split = rare.join(main.where("roots > 1"), "shingle").join(sets.select("key", "bits"), "key").checkpoint()
+    # Written first, so that Spark can split the rows of a hot shingle between tasks.
+    split = rare.join(main.where("roots > 1").checkpoint(), "shingle").join(sets.select("key", "bits"), "key").checkpoint()
     x = split.where("root <> main").select("shingle", F.col("key").alias("x"), "size", "root", "bits")
     y = split.select("shingle", F.col("key").alias("y"), F.col("size").alias("other"), F.col("root").alias("its_root"), F.col("bits").alias("its_bits"))
     differ = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("its_bits")[i])) for i in range(BITS // 64))
