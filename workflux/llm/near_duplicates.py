@@ -190,7 +190,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
         roots = components(links.unionByName(_verified(_across(sets, apart, similarity), sets, similarity)))
     placed = sketches.select("id", "size", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     placed = placed.select("id", "size", F.coalesce("root", "key").alias("root"))
-    classes = placed.where("size > 0").groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
+    # Written first, so that Spark can split the rows of a large class between tasks.
+    classes = placed.where("size > 0").groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")).checkpoint()
     alone = F.col("size") == 0
     return placed.join(classes, "root", "left").select(
         F.col("id").alias(id_column),
