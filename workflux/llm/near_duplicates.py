@@ -121,8 +121,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["key", "shingles", "bits"])
 
 
-def _sets_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    return texts.join(keys, "key", "left_semi").dropDuplicates(["key"]).mapInArrow(_sets, "key long, shingles array<long>, bits array<long>").checkpoint()
+def _sets_of(texts: DataFrame, copies: DataFrame, keys: DataFrame) -> DataFrame:
+    """The shingle sets of the texts with these `keys`. Of equal texts only the one that `copies` names by its id is moved on."""
+    chosen = copies.select("key", "id").join(keys, "key", "left_semi")
+    own = texts.withColumn("id", F.coalesce("id", F.lit(0)))
+    return own.join(chosen, ["key", "id"], "left_semi").dropDuplicates(["key"]).mapInArrow(_sets, "key long, shingles array<long>, bits array<long>").checkpoint()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -173,20 +176,20 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     checkpoint_ready(docs.sparkSession)
     texts = docs.select(docs[id_column].cast("long").alias("id"), F.xxhash64(docs[text]).alias("key"), docs[text].alias("text"))
     sketches = texts.mapInArrow(_sketch, "id long, key long, size long, bands array<long>").checkpoint()
-    copies = sketches.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.first("bands").alias("bands"))
+    copies = sketches.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.first("bands").alias("bands"), F.min(F.coalesce("id", F.lit(0))).alias("id"))
     member = copies.select("key", "size", F.explode("bands").alias("band"))
     bucket = member.groupBy("band").agg(F.min_by("key", F.xxhash64("band", "key")).alias("a"), F.count("*").alias("n")).where("n > 1")
     shared = member.join(bucket, "band").checkpoint()
     sizes = copies.select(F.col("key").alias("a"), F.col("size").alias("other"))
     pairs = shared.where("key <> a").select("a", F.col("key").alias("b"), "size").distinct()
     pairs = pairs.join(sizes, "a").where(_near(F.col("size"), F.col("other"), similarity)).select("a", "b").checkpoint()
-    links = _verified(pairs, _sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("key"))), similarity).checkpoint()
+    links = _verified(pairs, _sets_of(texts, copies, pairs.select(F.explode(F.array("a", "b")).alias("key"))), similarity).checkpoint()
     roots = components(links)
     named = shared.join(roots.withColumnRenamed("node", "key"), "key", "left").select("band", "key", F.coalesce("root", "key").alias("root"))
     split = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
     apart = named.join(split, "band", "left_semi").select("key", "root").distinct().checkpoint()
     if not apart.isEmpty():
-        sets = _sets_of(texts, apart)
+        sets = _sets_of(texts, copies, apart)
         roots = components(links.unionByName(_verified(_across(sets, apart, similarity), sets, similarity)))
     placed = sketches.select("id", "size", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     placed = placed.select("id", "size", F.coalesce("root", "key").alias("root"))
