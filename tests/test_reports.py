@@ -8,7 +8,7 @@ import pytest
 import builders as B
 from workflux import schemas
 from workflux.plans import change_log_steps, history, loads, quality, reports, ticket_steps
-from workflux.plans.changelog import change_log_work_items
+from workflux.plans.changelog import change_log_stages, change_log_work_items
 from workflux.plans.tickets import read_ticket_work_items
 from workflux.schemas import TARGET_COLUMNS
 from workflux.settings import FINISHED_STATUSES
@@ -54,6 +54,15 @@ def test_open_backlog(spark, folder, batch):
     assert {r.responsible: (r.open_tickets, r.oldest_created) for r in reports.open_backlog_by_responsible(spark, folder).collect()} == expected and expected
 
 
+def test_feed_row_counts(spark, folder, batch):
+    got = {(r.feed, r.stage): r.rows for r in reports.feed_row_counts(spark, folder).collect()}
+    stages = change_log_stages(read_table(spark, folder, "family_change_grid"))
+    families = {"extracted": stages.extracted, "distinct": stages.distinct, "before_key_dedupe": stages.before_key_dedupe, "produced": stages.produced}
+    tickets = {"extracted": read_current_landing(spark, folder), "users": site_users_scan(spark, folder), "directory": read_table(spark, folder, "staff_directory")}
+    expected = {("families", k): v.count() for k, v in families.items()} | {("tickets", k): v.count() for k, v in tickets.items()}
+    assert got == expected | {("tickets", "produced"): len(batch)}
+
+
 def test_turnaround(spark, folder, batch):
     months, groups = defaultdict(list), defaultdict(list)
     for r in batch:

@@ -48,6 +48,15 @@ def test_fixture_durations(spark, calendar):
     assert [r["d"] for r in out] == [c[2] for c in CASES]
 
 
+def test_stray_override_far_ahead(spark):
+    """A calendar too long to be sent to every executor gives the same durations."""
+    stray = spark.createDataFrame([(dt.date(9999, 1, 1), False)], "d date, is_working boolean")
+    long = Calendar(spark, overrides(spark).select("d", "is_working").unionByName(stray))
+    df = spark.createDataFrame([(i, _utc(a), _utc(b)) for i, (a, b, _) in enumerate(CASES)], "i int, s timestamp, e timestamp")
+    out = add_business_duration(df, long, "s", "e", "d", DEFAULTS)
+    assert [r["d"] for r in out.orderBy("i").collect()] == [c[2] for c in CASES]
+
+
 def test_calendar_counts_match_day_by_day(spark):
     cal = working_calendar(spark, overrides(spark)).orderBy("d").collect()
     assert cal[0]["d"] == dt.date(2024, 1, 1) and cal[-1]["d"] == dt.date(2024, 12, 31)

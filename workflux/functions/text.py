@@ -6,6 +6,7 @@ code generation.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, functions as F
@@ -73,9 +74,12 @@ def strip_ordinal_prefix(c: Column | str) -> Column:
 
 
 def map_category(c: Column | str, mapping: Mapping[str, str], default: str = OTHER) -> Column:
-    """Exact, case-sensitive recode through ``mapping``; NULL or unmapped gives ``default``."""
-    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
-    lookup = F.create_map(*pairs)
+    """Exact, case-sensitive recode through ``mapping``; NULL or unmapped gives ``default``.
+
+    The mapping is one literal text that Spark turns into a constant map while planning: building it entry by entry
+    costs several calls into the JVM for each.
+    """
+    lookup = F.from_json(F.lit(json.dumps(dict(mapping))), "map<string,string>")
     return F.coalesce(F.try_element_at(lookup, _col(c)), F.lit(default))
 
 

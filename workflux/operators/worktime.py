@@ -4,7 +4,8 @@ The calendar is a date dimension ``(d, is_working, cum_working)``: Monday to
 Friday work unless an override row says otherwise, and ``cum_working``
 counts working days from the first calendar day. It has one row per day it
 spans (a few thousand as a rule, under three million if an override carries a
-stray date in the year 9999), so it is broadcast. Dates outside it fall back to
+stray date in the year 9999). Its number of days is known before it is built, so
+it is broadcast up to ``BROADCAST_DAYS`` and joined by date beyond. Dates outside it fall back to
 the plain weekday rule, with the counter continued by a closed-form weekday
 count, so no ticket date is ever lost.
 """
@@ -18,6 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from workflux.functions.dates import is_weekday, to_local_time, weekday_count
 from workflux.settings import DEFAULTS, FeedSettings
 
+#: Longest calendar that is sent to every executor: about 270 years, or 2 MB.
+BROADCAST_DAYS = 100_000
+
+
 def override_days(overrides: DataFrame) -> DataFrame:
     """One row per override date (exact repeats collapse)."""
     return overrides.groupBy("d").agg(F.max("is_working").alias("is_working"))
@@ -82,9 +87,9 @@ class Calendar:
 
     def attach(self, df: DataFrame, date_col: str, prefix: str) -> DataFrame:
         """Add ``{prefix}_w`` (1/0, NULL for a NULL date) and ``{prefix}_cum`` for ``date_col``."""
-        cal = F.broadcast(self.table.select(F.col("d").alias(f"_{prefix}_d"),
-                                            F.col("is_working").alias(f"_{prefix}_iw"),
-                                            F.col("cum_working").alias(f"_{prefix}_cc")))
+        cal = self.table.select(F.col("d").alias(f"_{prefix}_d"), F.col("is_working").alias(f"_{prefix}_iw"),
+                                F.col("cum_working").alias(f"_{prefix}_cc"))
+        cal = cal.hint("broadcast" if (self.end - self.start).days < BROADCAST_DAYS else "merge")
         joined = df.join(cal, df[date_col] == F.col(f"_{prefix}_d"), "left")
         d = F.col(date_col)
         w = F.coalesce(F.col(f"_{prefix}_iw"), is_weekday(d)).cast("int")

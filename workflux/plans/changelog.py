@@ -49,11 +49,16 @@ class ChangeLogStages:
     produced: DataFrame
 
     def counts(self) -> DataFrame:
-        """Rows read, after removing repeats, before the key step, and produced."""
+        """Rows read, after removing repeats, before the key step, and produced.
+
+        The last two come from one pass: the key step keeps one row per key, so what it produces is the number of keys.
+        """
+        keys = self.before_key_dedupe.groupBy("guid").agg(F.count(F.lit(1)).alias("n"))
+        last = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("before_key_dedupe"), F.count(F.lit(1)).alias("produced"))
+        last = last.unpivot([], ["before_key_dedupe", "produced"], "stage", "rows")
         return (count_rows(self.extracted, "families", "extracted")
                 .unionByName(count_rows(self.distinct, "families", "distinct"))
-                .unionByName(count_rows(self.before_key_dedupe, "families", "before_key_dedupe"))
-                .unionByName(count_rows(self.produced, "families", "produced")))
+                .unionByName(last.select(F.lit("families").alias("feed"), "stage", "rows")))
 
 
 def promoted_sheet(grid: DataFrame) -> tuple[DataFrame, list[str]]:

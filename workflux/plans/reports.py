@@ -14,7 +14,7 @@ from workflux.operators.dedupe import keep_first_per_key
 from workflux.operators.worktime import Calendar, add_business_duration
 from workflux.plans.changelog import change_log_stages, change_log_work_items
 from workflux.plans.loads import combined_refresh
-from workflux.plans.tickets import TicketInputs, ticket_work_items
+from workflux.plans.tickets import TicketInputs, surviving_tickets, ticket_work_items
 from workflux.schemas import TARGET_COLUMNS
 from workflux.settings import CHANGE_LOG_TITLE, DEFAULTS, FINISHED_STATUSES, NO_DATA, UNASSIGNED
 from workflux.sources.landing import current_run_id, read_current_landing, run_rows
@@ -82,12 +82,12 @@ def open_ticket_aging(spark: SparkSession, folder: str) -> DataFrame:
 def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, removed and produced at each audited stage of both feeds."""
     stages = change_log_stages(read_table(spark, folder, "family_change_grid"))
+    inputs = TicketInputs.read(spark, folder)
     return union_by_name(
-        count_rows(run_rows(read_table(spark, folder, "ticket_items"),
-                            current_run_id(read_table(spark, folder, "refresh_runs"))), "tickets", "extracted"),
+        count_rows(run_rows(inputs.items, current_run_id(inputs.runs)), "tickets", "extracted"),
         count_rows(read_table(spark, folder, "site_users"), "tickets", "users"),
         count_rows(read_table(spark, folder, "staff_directory"), "tickets", "directory"),
-        count_rows(_tickets(spark, folder), "tickets", "produced"),
+        count_rows(surviving_tickets(inputs), "tickets", "produced"),
         stages.counts())
 
 

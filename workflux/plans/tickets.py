@@ -137,6 +137,12 @@ def ticket_work_items(spark: SparkSession, inputs: TicketInputs, settings: FeedS
                        ["src_ord"] * keep_order + ["repeats"] * count_repeats + ["item_ord"] * row_id, keep_order)
 
 
+def surviving_tickets(inputs: TicketInputs, settings: FeedSettings = DEFAULTS) -> DataFrame:
+    """One thin row for each row of :func:`ticket_work_items`, without deriving its columns."""
+    rows = run_rows(inputs.items, current_run_id(inputs.runs))
+    return ticket_survivors(thin_landing(rows), inputs.users, inputs.directory, settings)
+
+
 def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, runs: DataFrame,
                               settings: FeedSettings = DEFAULTS, calendar: Calendar | None = None,
                               count_repeats: bool = False) -> DataFrame:

@@ -91,10 +91,14 @@ def page_numbers(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def odata_pages_scan(spark: SparkSession, path: str, item: T.StructType = TICKET_FIELDS,
-                     out: str = "src_ord") -> DataFrame:
-    """Items of all pages in link order and position, with ``out`` = 1-based rank."""
+                     out: str = "src_ord", named_by: str | None = None) -> DataFrame:
+    """Items of all pages in link order and position, with ``out`` = 1-based rank.
+
+    Links name a page by its file. Where Spark wrote the pages and so chose the file names, ``named_by`` is the partition
+    column that holds the name instead.
+    """
     pages = (spark.read.schema(page_schema(item)).option("multiLine", "true").option("mode", "FAILFAST")
-             .json(path).select(F.col("_metadata.file_name").alias("_file"), "d"))
+             .json(path).select(F.col(named_by or "_metadata.file_name").alias("_file"), "d"))
     links = pages.select("_file", link_target("d.__next").alias("_next"))
     numbered = page_numbers(spark, links)
     items = pages.select("_file", F.posexplode("d.results").alias("_pos", "_item"))
