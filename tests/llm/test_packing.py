@@ -46,6 +46,37 @@ def test_neighbours_share_windows():
     assert np.mean(topic[order][1:] == topic[order][:-1]) > 0.6
 
 
+def test_order_follows_plain_scores():
+    """Each document is the best unused one by BM25 scores that are summed up document by document."""
+    rng = np.random.default_rng(5)
+    docs = [np.append(rng.zipf(1.3, rng.integers(3, 40)) % 200 + 1, 0) for _ in range(120)]
+    size, window = np.array([len(d) for d in docs]), 150
+    holds = defaultdict(int)
+    for d in docs:
+        for t in set(d.tolist()):
+            holds[t] += 1
+
+    def score(seed, other):
+        total = 0.0
+        for t in set(docs[seed].tolist()) & set(docs[other].tolist()):
+            if holds[t] < len(docs):
+                n = (docs[other] == t).sum()
+                rarity = np.log(1 + (len(docs) - holds[t] + 0.5) / (holds[t] + 0.5))
+                total += rarity * n * (packing.K1 + 1) / (n + packing.K1 * (1 - packing.B + packing.B * size[other] / size.mean()))
+        return total
+
+    order = packing.retrieval_order(np.concatenate(docs), size, window).tolist()
+    seed, filled, left = None, 0, set(range(len(docs)))
+    for d in order:
+        best = 0.0 if seed is None else max(score(seed, x) for x in left)
+        assert np.isclose(score(seed, d), best, rtol=1e-4) if best else d == min(left)
+        left.remove(d)
+        if not best or filled // window != (filled + size[d]) // window:
+            seed = d
+        filled += size[d]
+    assert not left
+
+
 def test_all_terms_of_a_seed_count():
     seed, friend = np.arange(80), np.arange(20, 80)
     others = [np.append(i, 1000 + 59 * i + np.arange(59)) for i in range(20)]  # each has one of the seed's rarest terms

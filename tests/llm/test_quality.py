@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from workflux.llm import quality
 from workflux.llm.quality import measures, quality_scores
 
 
@@ -25,6 +26,17 @@ def test_held_out_accuracy(spark):
     assert len(right) == 500 and np.mean(right) > 0.97
 
 
+def test_features_fit_like_the_exact_kernel():
+    rng = np.random.default_rng(2)
+    x, new = rng.normal(size=(400, 6)), rng.normal(size=(200, 6))
+    y = (np.sin(x[:, 0]) + x[:, 1] * x[:, 2] / 4 > 0).astype(float)
+    kernel = lambda a, b: np.exp(-((a[:, None] - b[None]) ** 2).sum(axis=2) / (2 * quality.WIDTH**2)) + 1
+    exact = kernel(new, x) @ np.linalg.solve(kernel(x, x) + 0.4 * np.eye(len(x)), y)
+    waves = lambda rows: quality._waves(rows, np.zeros(6), np.ones(6), 7)
+    weights = np.linalg.solve(waves(x).T @ waves(x) + 0.4 * np.eye(quality.FEATURES + 1), waves(x).T @ y)
+    assert np.corrcoef(exact, waves(new) @ weights)[0, 1] > 0.97
+
+
 def test_few_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     for rows, score in (([], 0.5), ([(1, 1)], 1.0)):

@@ -13,10 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Every known text has one of these words, so other documents needn't be taken apart.
-SIGNS = "(?i)licen[cs]e|permission|redistribution|(?:released|distributed) under"
+SIGNS = r"(?i)licen[cs]e|permission|redistribution|(?:released|distributed)\W+under"
 
 #: Spellings that count as one.
-SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", r"v(?:er)? ?(?=\d)": "version ", "favour": "favor", "whilst": "while", "https?": "http"}
+SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non commercial": "noncommercial", r"v(?:er)? ?(?=\d)": "version ", "favour": "favor", "whilst": "while", "https?": "http"}
+#: Where a BSD licence names its holder. Any name of up to 15 words there counts as the usual one.
+_NAME = r"(?:[\p{L}\p{N}]+ ){1,15}?"
+HOLDERS = {
+    rf"neither the names? of {_NAME}nor the names of (?:its|their|any) contributors": "neither the name of the copyright holder nor the names of its contributors",
+    rf"this software is provided by {_NAME}(?:and contributors )?as is and any express": "this software is provided by the copyright holders and contributors as is and any express",
+    rf"in no event shall {_NAME}(?:or contributors )?be liable for any direct indirect incidental": "in no event shall the copyright holder or contributors be liable for any direct indirect incidental",
+}
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -34,15 +41,15 @@ _BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTOR
 
 def _bsd(name: str, text: str) -> list[str]:
     """The usual forms of a BSD licence: with or without a title, numbers, and the line on reserved rights."""
-    forms = [text, text.replace("HOLDER OR", "OWNER OR")]
-    forms += [re.sub(r"(?m)^\d\. ", "* ", x) for x in forms]
+    forms = [text, re.sub(r"(?m)^\d\. ", "* ", text)]
     return [f"{title}{rights}{x}" for title in ("", f"{name}\n") for rights in ("", "All rights reserved.\n") for x in forms]
 
 
 def _whole(name: str) -> list[str]:
-    """A licence from its file, with and without what follows its terms."""
+    """A licence from its file, with and without what surrounds its terms."""
     text, end = files(__package__).joinpath("licence_texts", f"{name}.txt").read_text("utf-8"), "END OF TERMS AND CONDITIONS"
-    return [text, text[: text.index(end)] + end] if end in text else [text]
+    ruled = re.split(r"\n={40,}\n", text)  # a title, an introduction, the terms and a note on the publisher
+    return [text, text[: text.index(end)] + end] if end in text else [text, *ruled[2:3]]
 
 
 #: Known texts by SPDX identifier: whole licences, and the notices by which works name them.
@@ -56,7 +63,8 @@ KNOWN = {
     "MPL-2.0": ["Mozilla Public License, version 2.0", *_whole("MPL-2.0")],
     "BSD-3-Clause": ["BSD 3-Clause License", *_bsd("BSD 3-Clause License", f"{_BSD}\n{_BSD_NAMES}\n{_BSD_END}")],
     "BSD-2-Clause": ["BSD 2-Clause License", *_bsd("BSD 2-Clause License", f"{_BSD}\n{_BSD_END}")],
-    **{f"CC-{k}-4.0": [f"CC {k} 4.0"] for k in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+    **{f"CC-{k}-4.0": [f"CC {k} 4.0"] for k in ("BY", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", *_whole("CC-BY-SA-4.0")], "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", *_whole("CC0-1.0")],
 }
 #: How a notice introduces the licence that it names.
 NOTICES = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "Distributed under the {}", "This work is licensed under {}", "This work is licensed under the {}", "This project is licensed under the {}")
@@ -74,6 +82,8 @@ def canonical(text: Column) -> Column:
     text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     for pattern, spelling in SPELLINGS.items():
         text = F.regexp_replace(text, rf"\b{pattern}" + r"\b" * pattern[-1].isalpha(), spelling)
+    for pattern, usual in HOLDERS.items():
+        text = F.regexp_replace(text, pattern, usual)
     return F.trim(text)
 
 
