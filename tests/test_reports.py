@@ -160,6 +160,28 @@ def test_ticket_date_quarantine(spark, tmp_path):
     assert got == {("t1", "bad_created"), ("t2", "closes_before_created"), ("t4", "bad_closing"), ("t5", "bad_created"), ("t5", "bad_closing")}
 
 
+def test_rows_of_failed_runs_are_set_aside_where_they_lie(spark, tmp_path, monkeypatch):
+    written = []
+    keep = quality.write_quarantine
+    monkeypatch.setattr(quality, "write_quarantine", lambda spark, df, name: written.append((df, keep(spark, df, name))))
+    states = {1: "success", 2: "failed", 3: "success"}  # run 4 has no record, run 3 no rows
+    log = [tuple({"run_id": r, "feed": "tickets", "status": s, "started_at": dt.datetime(2024, 6, r)}.get(f.name) for f in schemas.REFRESH_RUNS.fields)
+           for r, s in states.items()]
+    tickets = [B.ticket(g) for g in ("a", "a", "b", None, None, "c")]
+    rows = B.items(spark, tickets, 1).union(B.items(spark, tickets[:3], 2)).union(B.items(spark, tickets[:1], 4))
+    source = store(tmp_path, ticket_items=rows, refresh_runs=B.runs(spark, log))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {tuple(r) for r in quality.landing_run_check(spark, source).collect()}
+        plan = written[0][0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {(1, "success", 6, 2, 2, 1, True), (2, "failed", 3, 1, 0, 1, False), (3, "success", 0, 0, 0, 0, False)}
+    assert sorted(r.item_ord for r in written[0][1].collect()) == [2000, 2001, 2002, 4000]
+    assert "hashpartitioning" not in plan  # a run can hold most rows, which would then meet in one task
+
+
 def test_directory_namesakes(spark, tmp_path):
     people = [("Two", "B", "x"), ("Two", "A", "y"), ("Two", "A", "y"), ("Same", "A", "x"), ("Same", "A", "x"), ("Half", None, "x"), ("Half", "A", None)]
     source = store(tmp_path, staff_directory=B.directory(spark, people))

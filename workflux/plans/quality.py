@@ -14,7 +14,7 @@ from workflux.operators.lookups import directory_one_per_name
 from workflux.operators.shape import clean_null_tokens
 from workflux.session import new_run_folder
 from workflux.settings import CHANGE_LOG_TITLE, NO_DATA
-from workflux.sources.landing import TICKETS, read_current_landing
+from workflux.sources.landing import TICKETS, read_current_landing, successful_runs
 from workflux.sources.tables import read_table
 
 
@@ -32,10 +32,11 @@ def landing_run_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     items = read_table(spark, folder, "ticket_items")
     runs = read_table(spark, folder, "refresh_runs").where(F.col("feed") == TICKETS)
-    per_run = items.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.countDistinct("page_no").alias("pages"),
-        F.sum(F.col("GUID").isNull().cast("bigint")).alias("null_guids"))
+    # A run can hold most of the rows, so its pages are counted in a task each before they meet.
+    per_page = items.groupBy("run_id", "page_no").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(F.col("GUID").isNull().cast("bigint")).alias("null_guids"))
+    per_run = per_page.groupBy("run_id").agg(
+        F.sum("items").alias("items"), F.count("page_no").alias("pages"), F.sum("null_guids").alias("null_guids"))
     repeated = (items.where(F.col("GUID").isNotNull()).groupBy("run_id", "GUID").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).groupBy("run_id").agg(F.count(F.lit(1)).alias("repeated_keys")))
     out = (runs.select("run_id", "status").join(per_run, "run_id", "left").join(repeated, "run_id", "left")
@@ -45,7 +46,8 @@ def landing_run_check(spark: SparkSession, folder: str) -> DataFrame:
                    F.coalesce("null_guids", F.lit(0)).cast("bigint").alias("null_guids"),
                    F.coalesce("repeated_keys", F.lit(0)).cast("bigint").alias("repeated_keys")))
     out = out.withColumn("applicable", (F.col("status") == "success") & (F.col("items") > 0))
-    applicable = out.where("applicable").select("run_id")
+    # A landed row is one item of its run, so success alone decides. Only the run log moves, never the rows.
+    applicable = F.broadcast(successful_runs(runs, TICKETS).select("run_id"))
     write_quarantine(spark, items.join(applicable, "run_id", "left_anti"), "ticket_runs_not_applied")
     return out
 
