@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -6,10 +7,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import builders as B
 from workflux.operators.upsert import keyed_upsert
+from workflux.plans import tickets
 from workflux.plans.loads import TARGET_SCHEMA
 from workflux.plans.tickets import TicketInputs, ticket_work_items
-from workflux.schemas import TARGET_COLUMNS
+from workflux.schemas import REFRESH_RUNS, TARGET_COLUMNS
 from workflux.sources.keyed_table import KeyedTable
 from workflux.sources.landing import TICKETS, successful_runs
 from workflux.sources.tables import read_table
@@ -98,6 +101,24 @@ def test_runs_added_to_a_rewritten_log_are_applied(spark, data_dir):
     _same(got, ticket_snapshot_stream(spark, folder, work=work + "/whole"))
 
 
+def test_stream_parses_no_description_that_a_later_run_replaces(spark, tmp_path, monkeypatch):
+    parse = lambda name: F.when(F.col(name) == "replaced", F.raise_error(F.lit("parsed"))).otherwise(F.col(name)).cast("string")
+    monkeypatch.setattr(tickets, "html_to_text", parse)
+    log = [tuple({"run_id": r, "feed": TICKETS, "status": "success", "started_at": dt.datetime(2024, 6, r)}.get(f.name) for f in REFRESH_RUNS.fields) for r in (1, 2)]
+    # "b" is in the first run only; in the second, the later row of "a" counts for nothing.
+    first = [B.ticket("a", detailed_description="replaced"), B.ticket("b", detailed_description="b1"), B.ticket(None, detailed_description="no key")]
+    second = [B.ticket("a", detailed_description="a2"), B.ticket("a", detailed_description="replaced")]
+    tables = {
+        "ticket_items": B.items(spark, first, 1).union(B.items(spark, second, 2)), "refresh_runs": B.runs(spark, log), "calendar_overrides": B.overrides(spark),
+        "site_users": B.users(spark, [(1, "One"), (2, "Two")]).drop("src_ord"), "staff_directory": B.directory(spark, [("One", "D", "S")]),
+        "work_items": spark.createDataFrame([], TARGET_SCHEMA),
+    }
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = ticket_snapshot_stream(spark, str(tmp_path), work=f"{tmp_path}/s")
+    assert {r.guid: r.detailed_description for r in got.collect()} == {"a": "a2", "b": "b1"}
+
+
 def test_ticket_stream_equals_run_by_run_upserts(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def keep_first_per_key(df: DataFrame, key: str | list[str], order: str = "src_ord") -> DataFrame:
+def keep_first_per_key(df: DataFrame, key: str | list[str], order: str | Column | list[str | Column] = "src_ord") -> DataFrame:
     """Rows with the smallest ``order`` per key; NULL keys form one group.
 
     ``order`` must be unique across ``df``.

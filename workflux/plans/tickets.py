@@ -68,10 +68,11 @@ def thin_landing(rows: DataFrame, numbered: bool = False) -> DataFrame:
 
 
 def ticket_survivors(thin: DataFrame, users: DataFrame, directory: DataFrame,
-                     settings: FeedSettings = DEFAULTS, count_repeats: bool = False) -> DataFrame:
+                     settings: FeedSettings = DEFAULTS, count_repeats: bool = False, newest: bool = False) -> DataFrame:
     """Thin rows that survive the assignee filters and first-per-key, with resolved people.
 
-    ``count_repeats`` adds ``repeats``, the rows that first-per-key dropped for each.
+    ``count_repeats`` adds ``repeats``, the rows that first-per-key dropped for each. ``newest`` keeps, of a key that
+    survives in several runs, only the row of the latest one.
     """
     resolved = resolve_people(thin.select("item_ord", "applicantId", "responsibleId"),
                               latest_user_names(users), directory_one_per_name(directory))
@@ -80,6 +81,8 @@ def ticket_survivors(thin: DataFrame, users: DataFrame, directory: DataFrame,
     rows = exclude_prefix(rows, "responsible", settings.assignee_prefixes)
     rows = exclude_first_token(rows, "responsible", settings.assignee_fragments)
     rows = exclude_key_list(rows, "GUID", settings.blocked_keys)
+    if newest:
+        return keep_first_per_key(rows, "GUID", order=[F.desc("run_id"), "land_ord"]).drop("land_ord")
     first = keep_first_and_count if count_repeats else keep_first_per_key
     return first(rows, ["run_id", "GUID"], order="land_ord").drop("land_ord")
 
@@ -112,9 +115,9 @@ def build_work_items(wide: DataFrame, calendar: Calendar, settings: FeedSettings
 
 
 def _work_items(spark: SparkSession, inputs: TicketInputs, rows: DataFrame, settings: FeedSettings,
-                calendar: Calendar | None, extra: list[str], numbered: bool) -> DataFrame:
+                calendar: Calendar | None, extra: list[str], numbered: bool, newest: bool = False) -> DataFrame:
     survivors = ticket_survivors(thin_landing(rows, numbered=numbered), inputs.users, inputs.directory, settings,
-                                 count_repeats="repeats" in extra)
+                                 count_repeats="repeats" in extra, newest=newest)
     wide = clean_null_tokens(rows.drop("GUID", "Status", "applicantId", "responsibleId",
                                        "run_id", "landed_at", "page_no", "page_pos"))
     wide = wide.join(survivors, "item_ord")
@@ -143,6 +146,10 @@ def surviving_tickets(inputs: TicketInputs, settings: FeedSettings = DEFAULTS) -
     return ticket_survivors(thin_landing(rows), inputs.users, inputs.directory, settings)
 
 
+def _rows_of_runs(inputs: TicketInputs, runs: DataFrame) -> DataFrame:
+    return inputs.items.join(runs.select("run_id").distinct(), "run_id", "left_semi")
+
+
 def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, runs: DataFrame,
                               settings: FeedSettings = DEFAULTS, calendar: Calendar | None = None,
                               count_repeats: bool = False) -> DataFrame:
@@ -152,8 +159,17 @@ def ticket_work_items_of_runs(spark: SparkSession, inputs: TicketInputs, runs: D
     run), so each run's rows equal :func:`ticket_work_items` of that run.
     The landing is scanned once for all runs.
     """
-    rows = inputs.items.join(runs.select("run_id").distinct(), "run_id", "left_semi")
-    return _work_items(spark, inputs, rows, settings, calendar, ["run_id"] + ["repeats"] * count_repeats, False)
+    return _work_items(spark, inputs, _rows_of_runs(inputs, runs), settings, calendar,
+                       ["run_id"] + ["repeats"] * count_repeats, False)
+
+
+def newest_ticket_work_items(spark: SparkSession, inputs: TicketInputs, runs: DataFrame, settings: FeedSettings = DEFAULTS,
+                             calendar: Calendar | None = None) -> DataFrame:
+    """Of :func:`ticket_work_items_of_runs`, the row of each key's latest run.
+
+    The choice is made on thin rows, so descriptions that a later run replaces are never parsed.
+    """
+    return _work_items(spark, inputs, _rows_of_runs(inputs, runs), settings, calendar, ["run_id"], False, newest=True)
 
 
 def read_ticket_work_items(spark: SparkSession, folder: str, settings: FeedSettings = DEFAULTS,

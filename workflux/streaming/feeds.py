@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from workflux.operators.worktime import Calendar
 from workflux.plans.changelog import change_log_work_items
 from workflux.plans.loads import TARGET_SCHEMA
-from workflux.plans.tickets import TicketInputs, ticket_work_items_of_runs
+from workflux.plans.tickets import TicketInputs, newest_ticket_work_items
 from workflux.schemas import TARGET_COLUMNS
 from workflux.session import new_run_folder
 from workflux.settings import DEFAULTS, FeedSettings
@@ -45,7 +45,7 @@ def ticket_snapshot_stream(spark: SparkSession, folder: str, run_log: str | None
     def build(runs: DataFrame) -> DataFrame:
         items = stored_by_run(spark, landed or landed_files(folder), f"{work}/landings")
         own = items.where(F.col("run_id").isin([r["run_id"] for r in runs.collect()]))
-        batch = ticket_work_items_of_runs(spark, replace(inputs, items=own), runs, settings, calendar=calendar)
+        batch = newest_ticket_work_items(spark, replace(inputs, items=own), runs, settings, calendar=calendar)
         return batch.where(F.col("guid").isNotNull()).select("run_id", *TARGET_COLUMNS)
 
     snapshot_refresh(spark, run_log or run_log_source(folder), TICKETS, build, table, f"{work}/_checkpoint",
