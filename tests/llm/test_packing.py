@@ -3,10 +3,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from workflux.llm import packing
+from workflux.llm.texts import utf8
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +39,15 @@ def test_pieces_give_back_every_document(spark, vocabulary, monkeypatch):
     assert max(used.values()) == 256 and sum(n < 256 for n in used.values()) <= len({s >> 32 for s in used})
 
 
+def test_marks_after_words_are_words_of_their_own(vocabulary):
+    words = packing.WordTokenizer(vocabulary)
+    text = " ".join(f"{word}{marks}" for word in ("one", "two", "h2o", "it's") for marks in ("", ".", "###", ",***", "_%"))
+    ids, size = words.encode(*utf8(pa.array([text, "three<|endoftext|> <|endoftext|>. #"])))
+    assert ids[: size[0]].tolist() == words.model.encode(text, add_special_tokens=False).ids
+    assert ids[size[0] :].tolist() == words.model.encode("three<|endoftext|> <|endoftext|>. #", add_special_tokens=False).ids
+    assert len(words.slot) == 4 + 4 + 3
+
+
 def test_neighbours_share_windows():
     rng = np.random.default_rng(1)
     topic = rng.permutation(np.repeat(np.arange(10), 20))

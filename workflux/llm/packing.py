@@ -33,13 +33,16 @@ SORTED = 256
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PLAIN = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789"))
+#: Marks that are cut off a word: without the apostrophe of "it's", and without the end of a special token.
+_MARK = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=?@[\\]^_`{|}~"))
 
 
 class WordTokenizer:
     """Token ids of whole texts, from the ids of their words.
 
-    The vocabulary must drop white space, lower-case its input and never join a letter and a full stop or comma, so that a
-    text's ids are those of its words one after another. Each distinct word is tokenized once while it is remembered.
+    The vocabulary must drop white space, lower-case its input and never join a letter or digit and ASCII marks other than the
+    apostrophe and `>`, so that a text's ids are those of its words one after another. Each distinct word is tokenized once while it
+    is remembered.
     """
 
     def __init__(self, path: str) -> None:
@@ -51,7 +54,7 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.slot: dict[int, int] = {}
-        self.ids, self.first = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows one after another, and how many each row has."""
@@ -60,10 +63,22 @@ class WordTokenizer:
             data = _LOWER[data]
             raw = data.tobytes()
         starts, ends, row = word_spans(data, bounds)
-        cut = (ends - starts > 1) & ((data[ends - 1] == 44) | (data[ends - 1] == 46)) & _PLAIN[data[ends - 2]]
-        order = np.argsort(np.concatenate([starts, ends[cut] - 1]), kind="stable")
-        starts, ends, row = (np.concatenate(x)[order] for x in ((starts, ends[cut] - 1), (ends - cut, ends[cut]), (row, row[cut])))
-        word, at, back = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        # Marks after a word are a word of their own, so that fewer distinct words are left.
+        other = np.flatnonzero(~_MARK[data])
+        cut = np.flatnonzero(_MARK[data[ends - 1]])
+        before = np.searchsorted(other, ends[cut]) - 1
+        last = other[before] if len(other) else before
+        apart = (before >= 0) & (last >= starts[cut]) & _PLAIN[data[last]]
+        cut, mark = cut[apart], last[apart] + 1
+        second = cut + np.arange(1, len(cut) + 1)
+        times = np.ones(len(starts), np.int64)
+        times[cut] = 2
+        starts, ends, row = (np.repeat(x, times) for x in (starts, ends, row))
+        starts[second] = ends[second - 1] = mark
+        coded = pa.array(word_hashes(data, starts, ends)).dictionary_encode()
+        word, back = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        at = np.zeros(len(word), np.int64)
+        at[back] = np.arange(len(back))
         if len(self.slot) > REMEMBERED:
             self.forget()
         known = np.fromiter(map(self.slot.get, word.tolist(), repeat(-1)), np.int64, len(word))
@@ -73,11 +88,15 @@ class WordTokenizer:
             known[new] = np.arange(len(new)) + len(self.slot)
             self.slot.update(zip(word[new].tolist(), known[new].tolist(), strict=True))
             self.first = np.append(self.first, self.first[-1] + np.cumsum([len(x) for x in found]))
-            self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.int64))
+            self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.int32))
         slot = known[back]
-        size = self.first[slot + 1] - self.first[slot]
-        total = np.cumsum(size)
-        return self.ids[np.arange(size.sum()) + np.repeat(self.first[slot] - total + size, size)], np.bincount(row, size, len(bounds) - 1).astype(np.int64)
+        begin = self.first[slot]
+        size = self.first[slot + 1] - begin
+        step = np.ones(size.sum(), np.int32)  # from each id's place in `self.ids` to the next one's
+        full = np.flatnonzero(size)
+        head = np.cumsum(size[full]) - size[full]
+        step[head] = begin[full] - np.append(0, (begin + size - 1)[full[:-1]])[: len(full)]
+        return self.ids[np.cumsum(step, dtype=np.int32)], np.bincount(row, size, len(bounds) - 1).astype(np.int64)
 
 
 @functools.lru_cache(1)
