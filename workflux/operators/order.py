odata_page_scan: read the landed pages twice instead of ten times

Symptom: Every check of the page links, and then the numbering of the items, parsed all landed JSON pages again, and the items were shuffled to be ranked within their page.
Evidence: On 175,445 items in 1,755 pages, the plans held 10 scans of the pages, 163 MB were shuffled and the run took 46.0 CPU seconds.
Fix: The links and item counts of the pages are read once and stored, one short row per page. Pages are numbered from these rows, and each item gets its rank from the first rank of its page and its position there.
Effect: at 1 GB of input CPU 970 -> 883 s, shuffle 1.64 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 13.21 -> 3.23 GB, longest task 27 -> 35 s, peak JVM execution memory of a task 140 -> 140 MB; at 6 GB of input CPU 3857 -> 2900 s, shuffle 9.85 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 79.36 -> 19.40 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 222 -> 217 MB; with hot keys, at 1 GB of input CPU 1013 -> 833 s, shuffle 1.65 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 3.24 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 278 -> 278 MB.

@@ -15,14 +15,21 @@ _BEFORE = (Window.unboundedPreceding, -1)
 
 
 def number_by_page(df: DataFrame, page: str, order: list[str | Column], out: str = "src_ord",
-                   block: int = 4096) -> DataFrame:
+                   block: int = 4096, items: str | None = None) -> DataFrame:
     """Add ``out`` = 1-based rank of each row in (page, *order) order.
 
     ``page`` must be a non-null integer column whose groups are small (a
-    page of a paged response); ``order`` must make the order total.
+    page of a paged response); ``order`` must make the order total. Where a
+    row stands for several items, ``items`` names the column that counts them,
+    and ``out`` is the rank of its first item.
     """
-    in_page = df.withColumn("_in_page", F.row_number().over(Window.partitionBy(page).orderBy(*order)))
-    sizes = (df.groupBy(page).agg(F.count(F.lit(1)).alias("_n"))
+    in_order = Window.partitionBy(page).orderBy(*order)
+    if items is None:
+        place, n = F.row_number().over(in_order), F.count(F.lit(1))
+    else:
+        place, n = F.coalesce(F.sum(items).over(in_order.rowsBetween(*_BEFORE)), F.lit(0)) + 1, F.sum(items)
+    in_page = df.withColumn("_in_page", place)
+    sizes = (df.groupBy(page).agg(n.alias("_n"))
              .withColumn("_blk", F.floor(F.col(page) / F.lit(block))))
     blocks = (sizes.groupBy("_blk").agg(F.sum("_n").alias("_blk_n"))
               .withColumn("_blk_off", F.coalesce(

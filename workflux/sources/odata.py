@@ -8,19 +8,18 @@ one chain, then ranked by pointer jumping, where every round joins each page
 to its current successor and doubles the distance it can see. A chain of n
 pages takes about log2(n) rounds; each round is written to the checkpoint
 folder so the lineage stays short. Items are numbered from per-page counts,
-so no step holds all pages or all items in one task or on the driver.
+so no step holds all pages or all items in one task or on the driver. The
+landed files are read twice: for their links and counts, and for their items.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from workflux.operators.order import number_by_page
 from workflux.schemas import TICKET_FIELDS
-from workflux.session import checkpoint_ready
+from workflux.session import checkpoint_ready, new_run_folder
 
 
 def page_schema(item: T.StructType) -> T.StructType:
@@ -69,25 +68,26 @@ def check_chain(links: DataFrame) -> None:
 
 
 def page_numbers(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """(_file, _page): 0-based position of each page along its next links."""
+    """(_file, _page): 0-based position of each page along its next links; other columns of ``links`` are kept."""
     checkpoint_ready(spark)
+    # One short row per page is stored in few files, so that no check or round reads the landed pages again.
+    links = links.repartition("_file").checkpoint()
     check_chain(links)
     n = links.count()
+    kept = [c for c in links.columns if c not in ("_file", "_next")]
     state = links.select("_file", F.col("_next").alias("_succ"),
                          F.when(F.col("_next").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
-                         .alias("_dist")).checkpoint()
-    rounds = 0
-    while state.where(F.col("_succ").isNotNull()).limit(1).count():
-        if rounds > math.ceil(math.log2(max(n, 2))) + 1:
-            raise PageChainError("the next links form a cycle")
+                         .alias("_dist"), *kept)
+    for _ in range((n - 1).bit_length()):
         ahead = state.select(F.col("_file").alias("_succ"), F.col("_succ").alias("_succ2"),
                              F.col("_dist").alias("_dist2"))
         state = (state.join(ahead, "_succ", "left")
                  .select("_file", F.col("_succ2").alias("_succ"),
-                         (F.col("_dist") + F.coalesce(F.col("_dist2"), F.lit(0))).alias("_dist"))
+                         (F.col("_dist") + F.coalesce(F.col("_dist2"), F.lit(0))).alias("_dist"), *kept)
                  .checkpoint())
-        rounds += 1
-    return state.select("_file", (F.lit(n - 1) - F.col("_dist")).alias("_page"))
+    if state.where(F.col("_succ").isNotNull()).limit(1).count():
+        raise PageChainError("the next links form a cycle")
+    return state.select("_file", (F.lit(n - 1) - F.col("_dist")).alias("_page"), *kept)
 
 
 def odata_pages_scan(spark: SparkSession, path: str, item: T.StructType = TICKET_FIELDS,
@@ -99,8 +99,13 @@ def odata_pages_scan(spark: SparkSession, path: str, item: T.StructType = TICKET
     """
     pages = (spark.read.schema(page_schema(item)).option("multiLine", "true").option("mode", "FAILFAST")
              .json(path).select(F.col(named_by or "_metadata.file_name").alias("_file"), "d"))
-    links = pages.select("_file", link_target("d.__next").alias("_next"))
-    numbered = page_numbers(spark, links)
+    links = pages.select("_file", link_target("d.__next").alias("_next"),
+                         F.coalesce(F.array_size("d.results"), F.lit(0)).alias("_items"))
+    numbered = page_numbers(spark, links).where(F.col("_file").isNotNull())
+    starts = number_by_page(numbered, "_page", ["_file"], out="_first", items="_items").select("_file", "_first")
+    # Stored, one short row per page has a known size, so the items need no shuffle to meet it unless it is large.
+    stored = new_run_folder(spark, "page-starts")
+    starts.write.parquet(stored)
     items = pages.select("_file", F.posexplode("d.results").alias("_pos", "_item"))
-    ranked = number_by_page(items.join(numbered, "_file"), "_page", ["_pos"], out=out)
-    return ranked.select(out, "_item.*")
+    ranked = items.join(spark.read.schema(starts.schema).parquet(stored), "_file")
+    return ranked.select((F.col("_first") + F.col("_pos")).alias(out), "_item.*")
