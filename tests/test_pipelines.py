@@ -45,6 +45,21 @@ def test_ticket_schema(ticket_batch):
     assert df.columns == list(WORK_ITEM_COLUMNS)
 
 
+def test_the_jvm_compiles_the_code_of_both_feeds(spark, ticket_batch):
+    """The JVM only interprets a method of over 8000 bytes, which makes the rows of a whole stage slow."""
+    header = ["", "Семейство", "Раздел", "Описание изменения", "Ответственный"]
+    changes = change_log_work_items(B.grid(spark, header, [["05.06.2024", "door", "АР", "wider", "Ann Lee"]]))
+    codes = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    for batch in (ticket_batch[0], changes):
+        batch.collect()
+        stages = codes.codegenStringSeq(batch._jdf.queryExecution().executedPlan())
+        assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
+
+
+def test_landed_null_tokens_are_gone(ticket_batch):
+    assert ticket_batch[1]["g1"]["comment"] is None
+
+
 def test_ticket_survivors(ticket_batch):
     _, rows = ticket_batch
     assert sorted(rows) == ["g1", "g2", "g3", "g5"]

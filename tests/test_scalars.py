@@ -35,8 +35,8 @@ def test_ustrip_matches_python_strip(spark):
 
 
 def test_null_tokens(spark):
-    vals = ["NA", " NA", "-", "", "nan", "None", "#N/A N/A", "ok"]
-    assert one(spark, text.null_token_to_null, vals) == [None, " NA", "-", None, None, None, None, "ok"]
+    vals = ["NA", " NA", "-", "", "nan", "None", "#N/A N/A", "ok", None]
+    assert one(spark, text.null_token_to_null, vals) == [None, " NA", "-", None, None, None, None, "ok", None]
 
 
 @pytest.mark.parametrize("key,expected", [

@@ -95,3 +95,9 @@ def test_duration_never_negative(spark, calendar):
     df = spark.createDataFrame(rows, "i int, s timestamp, e timestamp")
     low = add_business_duration(df, calendar, "s", "e", "d", DEFAULTS).agg(F.min("d")).first()[0]
     assert low >= 0
+
+
+def test_no_date_has_no_working_days(spark, calendar):
+    dates = spark.createDataFrame([(None,), (dt.date(1999, 1, 2),), (dt.date(1999, 1, 4),)], "d date")
+    got = {r.d: (r.x_w, r.x_cum is None) for r in calendar.attach(dates, "d", "x").collect()}
+    assert got == {None: (None, True), dt.date(1999, 1, 2): (0, False), dt.date(1999, 1, 4): (1, False)}

union_feeds: keep generated code small enough for the JVM to compile

Symptom: Building the work items took far more JVM time than the joins and text steps need.
Evidence: In a profile, 45 % of the samples lay in one generated method of 10,371 bytes. The JVM never compiles a method of over 8,000 bytes but interprets it for every row. A second one, of the change log, had 8,787 bytes.
Fix: Null tokens are looked up as a set instead of by a search loop for each column, and landed texts that are already clean aren't cleaned again. The calendar's rule for days outside it counts weekdays once, without null checks that change nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 416 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2183 -> 1186 s, shuffle 6.41 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 561 -> 453 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -67,7 +67,7 @@ def weekday_count(d: Column | str) -> Column:
 
 def is_weekday(d: Column | str) -> Column:
     """True Monday to Friday."""
-    return F.dayofweek(_col(d)).between(2, 6)
+    return F.weekday(_col(d)) < 5
 
 
 def month_start(ts: Column | str) -> Column:

@@ -42,19 +42,19 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (ustrip(c) == "")
 
 
-def null_tokens_array(tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """The null tokens as one array literal, built once and shared by many columns."""
-    return F.array(*[F.lit(t) for t in tokens])
+def null_token_literals(tokens: Iterable[str] = NULL_TOKENS) -> list[Column]:
+    """The null tokens as literals, built once and shared by many columns."""
+    return [F.lit(t) for t in tokens]
 
 
-def null_token_to_null(c: Column | str, tokens: Iterable[str] | Column = NULL_TOKENS) -> Column:
+def null_token_to_null(c: Column | str, tokens: Iterable[str | Column] = NULL_TOKENS) -> Column:
     """NULL where the value exactly equals a null token, else the value.
 
-    ``tokens`` may be the shared array of :func:`null_tokens_array`.
+    ``tokens`` may be the shared literals of :func:`null_token_literals`. They are looked up as a set: searching an array
+    needs so much generated code for each column that the JVM doesn't compile the method of a wide table.
     """
     c = _col(c)
-    listed = tokens if isinstance(tokens, Column) else null_tokens_array(tokens)
-    return F.when(F.array_contains(listed, c), F.lit(None).cast("string")).otherwise(c)
+    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 
 def extract_ticket_number(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
-from workflux.functions.text import null_token_to_null, null_tokens_array
+from workflux.functions.text import null_token_to_null, null_token_literals
 from workflux.settings import NULL_TOKENS
 
 
@@ -91,7 +91,7 @@ def overwrite_where(df: DataFrame, column: str, condition, value: object) -> Dat
 def clean_null_tokens(df: DataFrame, columns: Iterable[str] | None = None,
                       tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Turn null-token strings into NULL in the string columns (all by default)."""
-    listed = null_tokens_array(tokens)
+    listed = null_token_literals(tokens)
     strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     targets = [c for c in (columns if columns is not None else df.columns) if c in strings]
     return df.withColumns({c: null_token_to_null(c, listed) for c in targets})

@@ -81,9 +81,9 @@ class Calendar:
             self.end_cum = 0 if last is None else int(last["cum_working"])
 
     def _fallback_cum(self, d: Column) -> Column:
-        before = weekday_count(d) - weekday_count(F.date_sub(F.lit(self.start), 1))
-        after = F.lit(self.end_cum) + weekday_count(d) - weekday_count(F.lit(self.end))
-        return F.when(d < F.lit(self.start), before).otherwise(after).cast("bigint")
+        before = -weekday_count(F.date_sub(F.lit(self.start), 1))
+        after = F.lit(self.end_cum) - weekday_count(F.lit(self.end))
+        return (weekday_count(d) + F.when(d < F.lit(self.start), before).otherwise(after)).cast("bigint")
 
     def attach(self, df: DataFrame, date_col: str, prefix: str) -> DataFrame:
         """Add ``{prefix}_w`` (1/0, NULL for a NULL date) and ``{prefix}_cum`` for ``date_col``."""
@@ -94,8 +94,7 @@ class Calendar:
         d = F.col(date_col)
         w = F.coalesce(F.col(f"_{prefix}_iw"), is_weekday(d)).cast("int")
         cum = F.coalesce(F.col(f"_{prefix}_cc"), self._fallback_cum(d))
-        return (joined.withColumn(f"{prefix}_w", F.when(d.isNotNull(), w))
-                .withColumn(f"{prefix}_cum", F.when(d.isNotNull(), cum))
+        return (joined.withColumn(f"{prefix}_w", w).withColumn(f"{prefix}_cum", cum)
                 .drop(f"_{prefix}_d", f"_{prefix}_iw", f"_{prefix}_cc"))
 
 

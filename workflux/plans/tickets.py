@@ -29,6 +29,9 @@ from workflux.settings import DEFAULTS, UNASSIGNED, UNASSIGNED_STATUSES, FeedSet
 from workflux.sources.landing import current_run_id, number_landing, run_rows, site_users_scan
 from workflux.sources.tables import read_table
 
+# Work-item columns that hold a landed text as it is; its null tokens are gone before the other columns are derived.
+_LANDED_TEXTS = ("guid", "short_description", "program", "discipline", "priority", "status", "comment")
+
 
 @dataclass
 class TicketInputs:
@@ -123,7 +126,7 @@ def _work_items(spark: SparkSession, inputs: TicketInputs, rows: DataFrame, sett
     wide = wide.join(survivors, "item_ord")
     cal = calendar or Calendar(spark, inputs.overrides)
     out = build_work_items(wide, cal, settings)
-    out = clean_null_tokens(out, [c for c in WORK_ITEM_COLUMNS])
+    out = clean_null_tokens(out, [c for c in WORK_ITEM_COLUMNS if c not in _LANDED_TEXTS])
     return out.select(*extra, *[F.col(f.name).cast(f.dataType) for f in WORK_ITEMS.fields])
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from workflux.functions.text import null_token_to_null, null_tokens_array
+from workflux.functions.text import null_token_to_null, null_token_literals
 
 
 def header_names(cells: list[str | None]) -> list[str]:
@@ -46,5 +46,5 @@ def sheet_grid_scan(grid: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def clean_cells(df: DataFrame, names: list[str]) -> DataFrame:
     """Null tokens in the data columns become NULL."""
-    listed = null_tokens_array()
+    listed = null_token_literals()
     return df.withColumns({n: null_token_to_null(n, listed) for n in names})
